@@ -385,7 +385,7 @@ RATING_COUNTS = f"WITH {_SPLITS}\nSELECT rating, count(*)::BIGINT AS n FROM dev
 def _histogram(x: str, width: str) -> str:
     return f"""
 xs AS (SELECT CAST({x} AS DOUBLE) AS x FROM dev WHERE {x} IS NOT NULL),
-w AS (SELECT {width} AS w FROM xs),
+w AS (SELECT {width} AS w FROM (SELECT min(x) AS mn, max(x) AS mx FROM xs)),
 binned AS (SELECT CAST(ceil(x / (SELECT w FROM w) - 0.5) AS BIGINT) AS bin FROM xs),
 counts AS (SELECT bin, count(*)::BIGINT AS n FROM binned GROUP BY bin),
 every AS (SELECT unnest(range((SELECT min(bin) FROM counts), (SELECT max(bin) FROM counts) + 1)) AS bin)
@@ -395,7 +395,7 @@ FROM every e LEFT JOIN counts c ON e.bin = c.bin"""
 
 
 HISTOGRAM_BY_BINS = f"""WITH {_SPLITS},""" + _histogram(
-    "epoch(date)", "CASE WHEN max(x) > min(x) THEN (max(x) - min(x)) / 39.0 ELSE 1.0 END")
+    "epoch(date)", "CASE WHEN mx > mn THEN (mx - mn) / 39.0 ELSE 1.0 END")
 HISTOGRAM_BY_WIDTH = f"""WITH {_SPLITS},""" + _histogram("released", "1.0")
 
 GENRE_RATING_COUNTS = f"""WITH {_SPLITS}
@@ -415,7 +415,7 @@ combo_counts AS (
 
 GENRE_COMBO_COUNTS = f"WITH {_SPLITS},{_COMBO_COUNTS}\nSELECT * FROM combo_counts"
 SORT_BY_COUNT = f"""WITH {_SPLITS},{_COMBO_COUNTS}
-SELECT CAST(row_number() OVER (ORDER BY n DESC, genre COLLATE binary ASC NULLS LAST) AS INTEGER) AS position, genre, n
+SELECT CAST(row_number() OVER (ORDER BY n DESC, genre ASC NULLS LAST) AS INTEGER) AS position, genre, n
 FROM combo_counts"""
 
 HEAD_ROWS = f"""WITH {_SPLITS}
