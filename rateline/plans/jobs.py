@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rateline.functions import columns as C
 from rateline.operators import cleaning, effects, profiling, relational, sampling
+from rateline.sources import archives
 from rateline.plans.analysis import SPLITS, Analysis
 from rateline.plans.output import present
 
@@ -531,3 +532,71 @@ def ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
         step8 = a.final_scores.select(F.lit(8).alias("step"), F.lit("final_validation").alias("method"),
                                       "lam", "rmse", "n_unscored")
     return present(a.ws.table("ratings_report", lambda: board.unionByName(step8)))
+
+
+# Delivered archives ----------------------------------------------------------------------
+
+def _archive_workspace(spark: SparkSession, data_dir: str):
+    from rateline.plans.workspace import Workspace
+    a = analysis(spark, data_dir)
+    return Workspace.for_inputs(spark, [a.tables.archive_lines_path, a.tables.movies_path], {"job": "archives"})
+
+
+def read_archive_lines(spark: SparkSession, data_dir: str, member: str = archives.RATINGS_MEMBER) -> DataFrame:
+    """Every line of one member of all archives, unchanged."""
+    return archives.member_lines(analysis(spark, data_dir).tables.archive_lines(), member)
+
+
+def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the archives' four-field ratings lines (bad numbers as null)."""
+    return archives.parse_rating_lines(analysis(spark, data_dir).tables.archive_lines())
+
+
+def read_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient, positional parse of every movies line."""
+    return archives.parse_movie_lines(analysis(spark, data_dir).tables.archive_lines())
+
+
+def replace_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings lines with each '::' replaced by a tab."""
+    return archives.replace_delimiter_lines(analysis(spark, data_dir).tables.archive_lines())
+
+
+def split_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three raw text fields of every movies line."""
+    return archives.split_fixed_lines(analysis(spark, data_dir).tables.archive_lines())
+
+
+def name_and_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named movie fields with the id cast to an integer (null when not a number)."""
+    return archives.name_and_cast(archives.split_fixed_lines(analysis(spark, data_dir).tables.archive_lines()))
+
+
+def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive data line that yields no valid row, with its reason."""
+    lines = analysis(spark, data_dir).tables.archive_lines()
+    return _archive_workspace(spark, data_dir).table(
+        "archive_quarantine", lambda: archives.archive_quarantine(lines))
+
+
+def load_archive_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validated, de-duplicated rating rows of all archives; invalid lines quarantined."""
+    lines = analysis(spark, data_dir).tables.archive_lines()
+    archive_quarantine(spark, data_dir)
+    return _archive_workspace(spark, data_dir).table(
+        "archive_ratings", lambda: archives.load_archive_ratings(lines))
+
+
+def load_archive_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie table upserted with the latest valid movie line of the archives."""
+    a = analysis(spark, data_dir)
+    lines = a.tables.archive_lines()
+    archive_quarantine(spark, data_dir)
+    return _archive_workspace(spark, data_dir).table(
+        "archive_movies", lambda: archives.upsert_movies(a.movies(), archives.archive_movie_winners(lines)))
+
+
+def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line, valid-row and quarantine counts per archive member, checked against the README."""
+    lines = analysis(spark, data_dir).tables.archive_lines()
+    return archives.archive_manifest(lines, archive_quarantine(spark, data_dir))

@@ -245,15 +245,6 @@ SELECT c.userId, c.movieId, c.rating, c."timestamp", timezone('UTC', c.loaded_at
 FROM clean c
 WHERE epoch_us(c.loaded_at) - c."timestamp" * 1000000 > 259200000000"""
 
-STREAM_CURRENT_RATINGS = CURRENT_RATINGS
-
-STREAM_ARRIVAL_COUNTS = f"""WITH {_BASE}
-SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS arrival_day, count(*)::BIGINT AS n_rows,
-       count(*) FILTER (WHERE epoch_us(loaded_at) - "timestamp" * 1000000 > 259200000000)::BIGINT AS n_late,
-       count(DISTINCT userId)::BIGINT AS n_users,
-       max(CAST(floor((epoch_us(loaded_at) - "timestamp" * 1000000) / 1000000) AS BIGINT)) AS max_delay_s
-FROM clean GROUP BY 1"""
-
 _STANDARD = ("'Action','Adventure','Animation','Children','Comedy','Crime','Documentary','Drama','Fantasy',"
              "'Film-Noir','Horror','IMAX','Musical','Mystery','Romance','Sci-Fi','Thriller','War','Western'")
 
@@ -540,3 +531,128 @@ tagged AS (
 SELECT genre, count(*)::BIGINT AS n, (count(*) - count(pred))::BIGINT AS n_unscored,
        round(sqrt(avg((pred - rating) * (pred - rating)) FILTER (WHERE pred IS NOT NULL)), 6) + 0.0 AS rmse
 FROM tagged GROUP BY genre"""
+
+
+# Delivered archives ----------------------------------------------------------------------
+
+_PREP = "regexp_replace(regexp_replace(line, '^﻿', ''), '\\r$', '')"
+_RATING_LINES = f"""
+rl AS (
+  SELECT archive, member, line_no, line, trim({_PREP}, ' ' || chr(9)) AS prepared
+  FROM archive_lines WHERE member = 'data/ratings.dat'
+),
+rf AS (SELECT *, string_split(prepared, '::') AS f FROM rl),
+rp AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(f[1], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[1], ' ') AS BIGINT) END AS userId,
+    CASE WHEN regexp_full_match(trim(f[2], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[2], ' ') AS BIGINT) END AS movieId,
+    CASE WHEN regexp_full_match(trim(f[3], ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+         THEN TRY_CAST(trim(f[3], ' ') AS DOUBLE) END AS rating,
+    CASE WHEN regexp_full_match(trim(f[4], ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[4], ' ') AS BIGINT) END AS "timestamp"
+  FROM rf
+),
+rr AS (
+  SELECT *, CASE
+      WHEN prepared = '' THEN 'empty'
+      WHEN len(f) <> 4 THEN 'field_count'
+      WHEN userId IS NULL OR movieId IS NULL OR rating IS NULL OR "timestamp" IS NULL THEN 'bad_number'
+      WHEN NOT ({_VALID_RATING}) OR "timestamp" < 788918400 THEN 'out_of_range'
+    END AS reason
+  FROM rp
+)"""
+
+_MOVIE_LINES = f"""
+ml AS (
+  SELECT archive, member, line_no, line, {_PREP} AS prepared FROM archive_lines WHERE member = 'data/movies.dat'
+),
+mf AS (
+  SELECT *,
+    CASE WHEN strpos(prepared, '::') = 0 THEN prepared ELSE substr(prepared, 1, strpos(prepared, '::') - 1) END AS field1,
+    CASE WHEN strpos(prepared, '::') = 0 THEN NULL ELSE substr(prepared, strpos(prepared, '::') + 2) END AS rest1
+  FROM ml
+),
+mg AS (
+  SELECT *,
+    coalesce(CASE WHEN strpos(rest1, '::') = 0 THEN rest1 ELSE substr(rest1, 1, strpos(rest1, '::') - 1) END, '') AS title,
+    coalesce(CASE WHEN strpos(rest1, '::') = 0 THEN '' ELSE substr(rest1, strpos(rest1, '::') + 2) END, '') AS genres,
+    (CASE WHEN rest1 IS NULL THEN 0 WHEN strpos(rest1, '::') = 0 THEN 1 ELSE 2 END) AS n_delims,
+    CASE WHEN regexp_full_match(trim(field1, ' ' || chr(9)), '[+-]?[0-9]+')
+         THEN TRY_CAST(trim(field1, ' ' || chr(9)) AS BIGINT) END AS movieId
+  FROM mf
+),
+mr AS (
+  SELECT *, CASE
+      WHEN prepared = '' THEN 'empty'
+      WHEN n_delims < 2 THEN 'field_count'
+      WHEN movieId IS NULL OR movieId <= 0 THEN 'bad_number'
+      WHEN trim(title, ' ' || chr(9)) = '' THEN 'no_title'
+    END AS reason
+  FROM mg
+)"""
+
+READ_ARCHIVE_LINES = "SELECT archive, line_no, line FROM archive_lines WHERE member = 'data/ratings.dat'"
+
+READ_RATINGS = f"""WITH {_RATING_LINES}
+SELECT archive, line_no, userId, movieId, rating, "timestamp" FROM rp WHERE prepared <> '' AND len(f) = 4"""
+
+READ_MOVIES = f"""WITH {_MOVIE_LINES}
+SELECT archive, line_no, movieId, title, genres FROM mg"""
+
+REPLACE_DELIMITER = """
+SELECT archive, line_no, replace(line, '::', chr(9)) AS line FROM archive_lines WHERE member = 'data/ratings.dat'"""
+
+SPLIT_FIXED = f"""WITH {_MOVIE_LINES.replace(_PREP + ' AS prepared', 'line AS prepared')}
+SELECT archive, line_no, field1, title AS field2, genres AS field3 FROM mg"""
+
+NAME_AND_CAST = f"""WITH {_MOVIE_LINES.replace(_PREP + ' AS prepared', 'line AS prepared')}
+SELECT archive, line_no, movieId, title, genres FROM mg"""
+
+ARCHIVE_QUARANTINE = f"""WITH {_RATING_LINES},{_MOVIE_LINES}
+SELECT archive, member, line_no, line, reason FROM rr WHERE reason IS NOT NULL
+UNION ALL
+SELECT archive, member, line_no, line, reason FROM mr WHERE reason IS NOT NULL"""
+
+LOAD_ARCHIVE_RATINGS = f"""WITH {_RATING_LINES},
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId, rating, "timestamp" ORDER BY archive, line_no) AS rn,
+         count(*) OVER (PARTITION BY userId, movieId, rating, "timestamp") AS n_lines
+  FROM rr WHERE reason IS NULL
+)
+SELECT userId, movieId, rating, "timestamp", archive, line_no, n_lines::BIGINT AS n_lines FROM firsts WHERE rn = 1"""
+
+LOAD_ARCHIVE_MOVIES = f"""WITH {_MOVIE_LINES},
+winners AS (
+  SELECT movieId, title, genres, archive AS source FROM (
+    SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY archive DESC, line_no DESC) AS rn
+    FROM mr WHERE reason IS NULL) WHERE rn = 1
+)
+SELECT movieId, title, genres, NULL::VARCHAR AS source FROM movies WHERE movieId NOT IN (SELECT movieId FROM winners)
+UNION ALL
+SELECT movieId, title, genres, source FROM winners"""
+
+ARCHIVE_MANIFEST = f"""WITH {_RATING_LINES},{_MOVIE_LINES},
+q AS (
+  SELECT archive, member, count(*) AS n FROM (
+    SELECT archive, member FROM rr WHERE reason IS NOT NULL
+    UNION ALL SELECT archive, member FROM mr WHERE reason IS NOT NULL) GROUP BY ALL
+),
+readme AS (
+  SELECT archive, arg_min(line, line_no) AS line FROM archive_lines
+  WHERE member = 'data/README.txt'
+    AND regexp_full_match(line, 'This drop holds ([0-9]+) rating records and ([0-9]+) movie records\\.')
+  GROUP BY archive
+),
+counts AS (SELECT archive, member, count(*)::BIGINT AS n_lines FROM archive_lines GROUP BY ALL)
+SELECT c.archive, c.member, c.n_lines,
+       CASE WHEN c.member IN ('data/ratings.dat', 'data/movies.dat') THEN c.n_lines - coalesce(q.n, 0) END::BIGINT AS n_valid,
+       coalesce(q.n, 0)::BIGINT AS n_quarantined,
+       CASE WHEN c.member = 'data/ratings.dat'
+              THEN CAST(regexp_extract(r.line, 'This drop holds ([0-9]+) rating records', 1) AS BIGINT)
+            WHEN c.member = 'data/movies.dat'
+              THEN CAST(regexp_extract(r.line, 'and ([0-9]+) movie records', 1) AS BIGINT) END AS declared,
+       CASE WHEN c.member = 'data/ratings.dat'
+              THEN CAST(regexp_extract(r.line, 'This drop holds ([0-9]+) rating records', 1) AS BIGINT) = c.n_lines
+            WHEN c.member = 'data/movies.dat'
+              THEN CAST(regexp_extract(r.line, 'and ([0-9]+) movie records', 1) AS BIGINT) = c.n_lines END AS matches
+FROM counts c LEFT JOIN q ON q.archive = c.archive AND q.member = c.member
+LEFT JOIN readme r ON r.archive = c.archive"""
