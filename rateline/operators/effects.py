@@ -87,8 +87,14 @@ def _sum_effects(names: Sequence[str], slot: int, prefix: str = "_b_", unseen: s
 
 def fit(train: DataFrame, effects: Sequence[Effect], lams: Sequence[float] = (0.0,),
         target: str = "rating",
-        store: Callable[[str, DataFrame], DataFrame] | None = None) -> BiasModel:
-    """Fit the mean and the effects in order, one slot of ``b`` per lambda."""
+        store: Callable[[str, DataFrame], DataFrame] | None = None,
+        overrides: dict[int, dict[str, str]] | None = None) -> BiasModel:
+    """Fit the mean and the effects in order, one slot of ``b`` per lambda.
+
+    ``overrides`` maps a slot to ``{effect name: shrink}`` for slots whose shrink rule
+    differs from the effect's own, so differently regularized variants share one pass.
+    """
+    overrides = overrides or {}
     store = store or _materialize
     lams = [float(v) for v in lams]
     effects = list(effects)
@@ -106,7 +112,7 @@ def fit(train: DataFrame, effects: Sequence[Effect], lams: Sequence[float] = (0.
         slots = []
         for s, lam in enumerate(lams):
             total = F.col(f"_s{s}")
-            if e.shrink == "mean":
+            if overrides.get(s, {}).get(e.name, e.shrink) == "mean":
                 total = total / F.col("n")
             slots.append(total / (F.col("n") + F.lit(lam)))
         table = grouped.select(e.key, "n", F.array(*slots).alias("b"))
@@ -174,3 +180,32 @@ def prefix_scores(model: BiasModel, df: DataFrame, target: str = "rating", slot:
                      F.col("n").alias("n"))
             for k in range(len(names) + 1)]
     return one.select(F.inline(F.array(*rows)))
+
+
+def score_table(model: BiasModel, df: DataFrame, prefix_slot: int | None = None,
+                sweep_slots: Sequence[int] | None = None, target: str = "rating") -> DataFrame:
+    """One scoring pass over ``df`` giving rows (kind, step, lam, rmse, n_unscored, n).
+
+    kind 'prefix': the mean alone and each added effect (steps 1 to 1 + effects) at
+    slot ``prefix_slot``; kind 'sweep': the full model at each of ``sweep_slots``.
+    """
+    joined = attach_effects(df, model.effects, model.tables)
+    names = [e.name for e in model.effects]
+    mu = F.lit(model.mu).cast("double")
+    specs = []
+    if prefix_slot is not None:
+        for k in range(len(names) + 1):
+            specs.append(("prefix", k + 1, None, mu + _sum_effects(names[:k], prefix_slot)))
+    for s in sweep_slots or []:
+        specs.append(("sweep", None, model.lams[s], mu + _sum_effects(names, s)))
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, (_, _, _, pred) in enumerate(specs):
+        err = pred - F.col(target)
+        aggs += [F.sum(err * err).alias(f"_sse{i}"), F.count(pred).alias(f"_c{i}")]
+    one = joined.agg(*aggs)
+    rows = [F.struct(F.lit(kind).alias("kind"), F.lit(step).cast("int").alias("step"),
+                     F.lit(lam).cast("double").alias("lam"),
+                     F.when(F.col(f"_c{i}") == F.col("n"), F.sqrt(F.col(f"_sse{i}") / F.col("n"))).alias("rmse"),
+                     (F.col("n") - F.col(f"_c{i}")).alias("n_unscored"), F.col("n").alias("n"))
+            for i, (kind, step, lam, _) in enumerate(specs)]
+    return one.select(F.inline(F.array(*rows)))

@@ -11,7 +11,7 @@ ratings, finish after one round.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 SORT_LIMIT = 50_000
 MAX_ROUNDS = 16
+FEW_VALUES = 10_000
 
 
 @dataclass
@@ -31,7 +32,6 @@ class _Target:
     count: int
     value: float | None = None
     done: bool = False
-    history: list = field(default_factory=list)
 
 
 def _group_filter(group_col: str | None, group) -> Column:
@@ -130,10 +130,62 @@ def quantile_ranks(n: int, q: float) -> tuple[int, int, float]:
     return lower, math.ceil(pos), pos - lower
 
 
+def quantiles_from_counts(counts: list[tuple[float, int]], qs: list[float]) -> dict:
+    """Interpolated quantiles from (value, count) pairs of one group."""
+    pairs = sorted((v, n) for v, n in counts if v is not None)
+    total = sum(n for _, n in pairs)
+    if total == 0:
+        return {q: None for q in qs}
+
+    def at(rank: int) -> float:
+        cum = 0
+        for v, n in pairs:
+            cum += n
+            if rank < cum:
+                return v
+        return pairs[-1][0]
+
+    out = {}
+    for q in qs:
+        lo, hi, w = quantile_ranks(total, q)
+        a, b = at(lo), at(hi)
+        out[q] = a if lo == hi else a + (b - a) * w
+    return out
+
+
+def value_counts_if_few(df: DataFrame, value: str | Column, group: str | Column | None = None,
+                        limit: int = FEW_VALUES) -> dict | None:
+    """``{group: [(value, count), ...]}`` when there are at most ``limit`` distinct
+    (group, value) pairs, else None. Only that bounded table reaches the driver."""
+    vcol = F.col(value) if isinstance(value, str) else value
+    gcol = F.lit(None) if group is None else (F.col(group) if isinstance(group, str) else group)
+    rows = (df.where(vcol.isNotNull()).groupBy(gcol.alias("_g"), vcol.cast("double").alias("_v"))
+            .count().limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
+    out: dict = {}
+    for r in rows:
+        out.setdefault(r["_g"], []).append((r["_v"], r["count"]))
+    return out
+
+
 def exact_quantiles(df: DataFrame, value: str | Column, qs: list[float],
-                    group: str | Column | None = None, groups: list | None = None) -> dict:
-    """Linearly interpolated quantiles, ``{(group, q): value}`` (group ``None`` when ungrouped)."""
+                    group: str | Column | None = None, groups: list | None = None,
+                    few_values: bool = False) -> dict:
+    """Linearly interpolated quantiles, ``{(group, q): value}`` (group ``None`` when ungrouped).
+
+    With ``few_values`` the column is first counted per distinct value; when that table
+    is small the quantiles come straight from it in one pass.
+    """
     vcol = F.col(value) if isinstance(value, str) else value
+    if few_values:
+        counts = value_counts_if_few(df, vcol, group)
+        if counts is not None:
+            out = {}
+            for g in set(counts) | set(groups or []) | ({None} if group is None else set()):
+                for q, v in quantiles_from_counts(counts.get(g, []), qs).items():
+                    out[(g, q)] = v
+            return out
     if group is None:
         sizes = {None: df.where(vcol.isNotNull()).count()}
     else:

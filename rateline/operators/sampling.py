@@ -20,8 +20,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateline.operators.ordering import exact_quantiles
+from rateline.operators.ordering import exact_quantiles, quantiles_from_counts, value_counts_if_few
 from rateline.operators.relational import keep_known
+from rateline.session import checkpoint_dir
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 PREFIX_STEP = 3
@@ -57,26 +58,52 @@ def quota(n: int, p: float | str | Fraction) -> int:
     return min(n, math.ceil(n * frac))
 
 
+def _stratum_of(value: float, breaks: list[float]) -> int:
+    return sum(1 for b in breaks[1:-1] if value > b)
+
+
 def stratified_sample(df: DataFrame, target: str = "rating", p: float = 0.1, seed: int = 1,
                       key: list[str] = ("userId", "movieId")) -> DataFrame:
-    """Add ``stratum`` and ``in_sample`` to every row of ``df``."""
+    """Add ``stratum`` and ``in_sample`` to every row of ``df``.
+
+    ``df`` is scanned once for the value counts; the rows with their stratum and digest
+    are then checkpointed, and the digest-prefix counts, the ranking of the boundary
+    buckets and the flag all read that copy, so each digest is computed once.
+    """
     key = list(key)
-    breaks = quartile_breaks(df, target)
+    counts = value_counts_if_few(df, target)
+    if counts is not None:
+        pairs = counts.get(None, [])
+        qs = quantiles_from_counts(pairs, QUARTILES)
+        breaks = sorted(set(qs.values())) if pairs else []
+        sizes: dict = {}
+        for v, n in pairs:
+            st = _stratum_of(v, breaks)
+            sizes[st] = sizes.get(st, 0) + n
+    else:
+        breaks = quartile_breaks(df, target)
+        strata = df.select(stratum_column(target, breaks).alias("stratum"))
+        sizes = {r["stratum"]: r["count"] for r in strata.groupBy("stratum").count().collect()}
     flagged = df.withColumn("stratum", stratum_column(target, breaks)).withColumn(
         "_digest", digest_column(seed, key))
-    sizes = {r["stratum"]: r["count"] for r in flagged.groupBy("stratum").count().collect()}
-    quotas = {s: quota(n, p) for s, n in sizes.items()}
+    # The digest is the costly part; compute it once and cut the lineage here.
+    checkpoint_dir(df.sparkSession)
+    flagged = flagged.checkpoint(eager=True)
+    quotas = {st: quota(n, p) for st, n in sizes.items()}
     thresholds = _thresholds(flagged, key, quotas, sizes)
-    order = F.struct(F.col("_digest"), *[F.col(k) for k in key])
-    in_sample = F.lit(False)
-    for s, thr in thresholds.items():
+    types = [flagged.schema["_digest"].dataType] + [flagged.schema[k].dataType for k in key]
+    everything = [st for st, thr in thresholds.items() if thr == "all"]
+    bound = None
+    for st, thr in thresholds.items():
         if thr == "all":
-            hit = F.col("stratum") == F.lit(s)
-        else:
-            types = [flagged.schema["_digest"].dataType] + [flagged.schema[k].dataType for k in key]
-            bound = F.struct(*[F.lit(v).cast(t) for v, t in zip(thr, types)])
-            hit = (F.col("stratum") == F.lit(s)) & (order <= bound)
-        in_sample = in_sample | hit
+            continue
+        value = F.struct(*[F.lit(v).cast(t).alias(f"_{i}") for i, (v, t) in enumerate(zip(thr, types))])
+        bound = (F.when(F.col("stratum") == F.lit(st), value) if bound is None
+                 else bound.when(F.col("stratum") == F.lit(st), value))
+    order = F.struct(*[F.col(c).alias(f"_{i}") for i, c in enumerate(["_digest", *key])])
+    in_sample = F.col("stratum").isin(everything) if everything else F.lit(False)
+    if bound is not None:
+        in_sample = in_sample | F.coalesce(order <= bound, F.lit(False))
     return flagged.withColumn("in_sample", in_sample).drop("_digest")
 
 

@@ -4,8 +4,8 @@
     movies ────────────────────┴ join, derive features ─ model_input
     model_input ─ holdout (p 0.1, seed 1) ─ dev / validation
     dev ─ nested holdout (p 0.2, seed 2) ─ train / test
-    train ─ unregularized fit ─ scores of six model prefixes on test
-    train ─ regularized fit over the lambda grid ─ sweep on test ─ best lambda
+    train ─ one fit: the unregularized model and the regularized model at every
+            lambda of the grid, as slots ─ one scoring pass on test ─ best lambda
     dev ─ regularized refit at the best lambda ─ scores on validation
 
 Every stage is one Parquet table in the analysis workspace; a stage that is already
@@ -15,6 +15,7 @@ The splits table is partitioned by split label, so reading one split prunes the
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,29 +116,48 @@ class Analysis:
         return lambda name, df: self.ws.table(f"{prefix}/{name}", lambda: df)
 
     @cached_property
+    def tuned(self) -> BiasModel:
+        """One fit on train: slot 0 is the unregularized model (plain means), slots 1..
+        the regularized model at each lambda of the grid."""
+        lams = [0.0, *self.lambdas]
+        if len(lams) > MAX_SLOTS:
+            lams = [0.0]
+        return effects.fit(self.train, effects.REGULARIZED_EFFECTS, lams, store=self._store("fit_train"),
+                           overrides={0: {"release": "sum"}})
+
+    @property
     def unregularized(self) -> BiasModel:
-        return effects.fit(self.train, effects.FIVE_EFFECTS, [0.0], store=self._store("fit_unregularized"))
+        return self.tuned
 
     @cached_property
+    def test_scores(self) -> DataFrame:
+        """Test RMSE of every unregularized prefix and of every lambda, in one pass."""
+        def build():
+            model = self.tuned
+            if len(model.lams) > 1:
+                return effects.score_table(model, self.test, prefix_slot=0,
+                                           sweep_slots=range(1, len(model.lams)))
+            parts = [effects.score_table(model, self.test, prefix_slot=0)]
+            for start in range(0, len(self.lambdas), MAX_SLOTS):
+                chunk = self.regularized(self.lambdas[start:start + MAX_SLOTS])
+                parts.append(effects.score_table(chunk, self.test, sweep_slots=range(len(chunk.lams))))
+            return relational.union_rows(*parts)
+        return self.ws.table("test_scores", build)
+
+    @property
     def prefix_scores(self) -> DataFrame:
         """Test RMSE of the mean alone and of each added effect (steps 1 to 6)."""
-        return self.ws.table("prefix_scores", lambda: effects.prefix_scores(self.unregularized, self.test))
+        return self.test_scores.where(F.col("kind") == "prefix").select("step", "rmse", "n_unscored", "n")
 
     def regularized(self, lams: list[float], on: str = "train") -> BiasModel:
-        tag = "_".join(f"{v:g}" for v in lams) if len(lams) <= 4 else f"grid{len(lams)}_{hash(tuple(lams)) & 0xffff:x}"
-        return effects.fit(self.split(on) if on != "dev" else self.dev, effects.REGULARIZED_EFFECTS, lams,
-                           store=self._store(f"fit_regularized_{on}_{tag}"))
+        digest = hashlib.sha1(repr([float(v) for v in lams]).encode()).hexdigest()[:8]
+        return effects.fit(self.split(on), effects.REGULARIZED_EFFECTS, lams,
+                           store=self._store(f"fit_regularized_{on}_{digest}"))
 
-    @cached_property
+    @property
     def sweep(self) -> DataFrame:
         """(lam, rmse, n_unscored, n) of the regularized model on test for each lambda."""
-        def build():
-            parts = []
-            for start in range(0, len(self.lambdas), MAX_SLOTS):
-                chunk = self.lambdas[start:start + MAX_SLOTS]
-                parts.append(effects.sweep_scores(self.regularized(chunk), self.test))
-            return relational.union_rows(*parts)
-        return self.ws.table("lambda_sweep", build)
+        return self.test_scores.where(F.col("kind") == "sweep").select("lam", "rmse", "n_unscored", "n")
 
     @cached_property
     def best(self) -> tuple[float, float] | None:

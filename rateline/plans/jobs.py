@@ -283,7 +283,7 @@ def _profile(spark: SparkSession, a: Analysis) -> DataFrame:
            .groupBy("split").agg(F.max(F.struct("count", "rating")).alias("_top"))
            .select("split", F.col("_top.rating").alias("top_rating")))
     from rateline.operators.ordering import exact_quantiles
-    med = exact_quantiles(labelled, "rating", [0.5], group="split", groups=labels)
+    med = exact_quantiles(labelled, "rating", [0.5], group="split", groups=labels, few_values=True)
     medians = spark.createDataFrame([(g, med.get((g, 0.5))) for g in labels], "split string, median_rating double")
     names = spark.createDataFrame([(x,) for x in labels], "split string")
     return (names.join(base, "split", "left").join(medians, "split", "left").join(top, "split", "left")
@@ -325,17 +325,26 @@ def effect_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(table.select("movieId", F.col("b")[0].alias("b"), "n"))
 
 
+def _regularized_slot(a: Analysis, lam: float) -> tuple[effects.BiasModel, int]:
+    """The regularized fit on train at ``lam``: a slot of the tuning fit when ``lam`` is
+    on the grid (the same arithmetic as a separate fit), else a fit of its own."""
+    model = a.tuned
+    for s in range(1, len(model.lams)):
+        if model.lams[s] == float(lam):
+            return model, s
+    return a.regularized([float(lam)]), 0
+
+
 def effect_shrunk_sum(spark: SparkSession, data_dir: str, lam: float = 5) -> DataFrame:
     """Movie effect shrunk toward zero: residual sum over (n + lam)."""
-    a = analysis(spark, data_dir)
-    model = effects.fit(a.train, [effects.MOVIE], [lam], store=a._store(f"fit_movie_{lam:g}"))
-    return present(model.table("movie").select("movieId", F.col("b")[0].alias("b"), "n"))
+    model, slot = _regularized_slot(analysis(spark, data_dir), lam)
+    return present(model.table("movie").select("movieId", F.col("b")[slot].alias("b"), "n"))
 
 
 def effect_shrunk_mean(spark: SparkSession, data_dir: str, lam: float = 5) -> DataFrame:
     """Release-year effect of the regularized model: mean residual over (n + lam)."""
-    table = analysis(spark, data_dir).regularized([float(lam)]).table("release")
-    return present(table.select("released", F.col("b")[0].alias("b"), "n"))
+    model, slot = _regularized_slot(analysis(spark, data_dir), lam)
+    return present(model.table("release").select("released", F.col("b")[slot].alias("b"), "n"))
 
 
 def join_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -410,7 +419,11 @@ def model_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_regularized(spark: SparkSession, data_dir: str, lam: float = 5) -> DataFrame:
     """Test RMSE of the regularized five-effect model at one lambda."""
     a = analysis(spark, data_dir)
-    scores = effects.sweep_scores(a.regularized([float(lam)]), a.test)
+    model, slot = _regularized_slot(a, lam)
+    if model is a.tuned:
+        scores = a.sweep.where(F.col("lam") == F.lit(float(lam)))
+    else:
+        scores = effects.sweep_scores(model, a.test)
     return present(scores.select("lam", "rmse", "n_unscored"))
 
 

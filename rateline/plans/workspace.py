@@ -5,7 +5,8 @@ each stage of a job writes one Parquet table. A stage whose table is complete is
 back instead of recomputed, so a job that stopped half way resumes where it was, and
 the written tables cut the lineage that chained stages would otherwise grow.
 The default folder name is derived from the input files (names, sizes, modification
-times) and the job parameters, so changed inputs never reuse stale tables.
+times), the job parameters and the library's source, so changed inputs or code never
+reuse stale tables. Nothing is ever deleted except a run's own staging copy.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,22 +61,6 @@ class Workspace:
                 fs.delete(src, True)
         return self.spark.read.parquet(target)
 
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as stage ``name`` even when it exists, then read it back."""
-        target = self.path(name)
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        fs, src = _fs(self.spark, staging)
-        _, dst = _fs(self.spark, target)
-        if fs.exists(dst):
-            fs.delete(dst, True)
-        fs.mkdirs(dst.getParent())
-        fs.rename(src, dst)
-        return self.spark.read.parquet(target)
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -82,10 +68,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def code_version() -> str:
+    """Digest of this library's source, so tables written by other code are never reused."""
+    digest = hashlib.sha1()
+    root = Path(__file__).resolve().parents[1]
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def fingerprint(spark: SparkSession, inputs: Iterable[str], params: dict) -> str:
-    """Short digest of the input files' names, sizes and times, and of the parameters."""
+    """Short digest of the input files' names, sizes and times, the parameters and the code."""
     digest = hashlib.sha1()
     digest.update(json.dumps(params, sort_keys=True, default=str).encode())
+    digest.update(code_version().encode())
     for path in sorted(inputs):
         fs, p = _fs(spark, path)
         qualified = fs.makeQualified(p).toString()
