@@ -10,7 +10,8 @@ NAMES = sorted(n for n in dir(jobs) if not n.startswith("_") and hasattr(referen
 
 
 def test_every_reference_has_a_job():
-    constants = {n.lower() for n in dir(reference_sql) if n.isupper() and isinstance(getattr(reference_sql, n), str)}
+    constants = {n.lower() for n in dir(reference_sql)
+                 if n.isupper() and not n.startswith("_") and isinstance(getattr(reference_sql, n), str)}
     constants -= {"lambdas"}
     assert constants <= set(dir(jobs))
     assert len(NAMES) >= 60
