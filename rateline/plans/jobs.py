@@ -613,3 +613,62 @@ def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line, valid-row and quarantine counts per archive member, checked against the README."""
     lines = analysis(spark, data_dir).tables.archive_lines()
     return archives.archive_manifest(lines, archive_quarantine(spark, data_dir))
+
+
+# Further analysis -----------------------------------------------------------------------
+
+ACTIVITY_BANDS = [(1, 9), (10, 49), (50, 199), (200, None)]
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per user in the model table, with each user's share of all rows.
+
+    Bulk accounts that rate far more than anyone else dominate the user effect and the
+    split; this table shows them with their mean rating and active period.
+    """
+    mi = analysis(spark, data_dir).model_input
+    total = mi.count()
+    per_user = mi.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+        F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
+    return present(per_user.select("userId", "n_ratings", "mean_rating", "first_timestamp", "last_timestamp",
+                                   (F.col("n_ratings") / F.lit(max(total, 1))).alias("share")))
+
+
+def movie_effect_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie of the development set: its ratings, the plain mean-residual effect and
+    the final regularized effect, showing how lambda pulls small groups toward zero."""
+    a = analysis(spark, data_dir)
+    if a.final_model is None:
+        return spark.createDataFrame([], "movieId bigint, n bigint, b_unregularized double, b_final double, lam double")
+    lam = a.final_model.lams[0]
+    table = a.final_model.table("movie")
+    b = F.col("b")[0]
+    return present(table.select(
+        "movieId", "n", (b * (F.col("n") + F.lit(lam)) / F.col("n")).alias("b_unregularized"),
+        b.alias("b_final"), F.lit(lam).alias("lam")))
+
+
+def _band(n: str):
+    expr = None
+    for lo, hi in ACTIVITY_BANDS:
+        label = f"{lo}+" if hi is None else f"{lo}-{hi}"
+        cond = F.col(n) >= lo if hi is None else F.col(n).between(lo, hi)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def validation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-model validation RMSE per band of user activity (the user's development
+    ratings: 1-9, 10-49, 50-199, 200+), to show where predictions are weakest."""
+    a = analysis(spark, data_dir)
+    if a.final_model is None:
+        return spark.createDataFrame([], "band string, n_users bigint, n bigint, n_unscored bigint, rmse double")
+    activity = a.dev.groupBy("userId").agg(F.count(F.lit(1)).alias("dev_ratings"))
+    scored = _scored_validation(a).join(activity, "userId", "left")
+    err = F.col("error") * F.col("error")
+    out = (scored.withColumn("band", _band("dev_ratings")).groupBy("band")
+           .agg(F.count_distinct("userId").alias("n_users"), F.count(F.lit(1)).alias("n"),
+                F.count("pred").alias("_c"), F.avg(F.when(F.col("pred").isNotNull(), err)).alias("_mse")))
+    return present(out.select("band", "n_users", "n", (F.col("n") - F.col("_c")).alias("n_unscored"),
+                              F.when(F.col("_c") > 0, F.sqrt("_mse")).alias("rmse")))

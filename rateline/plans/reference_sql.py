@@ -508,20 +508,20 @@ RATINGS_REPORT = RMSE_LEADERBOARD.replace(
     f"WITH {_UNREG},{_sweep_ctes()},", f"WITH {_UNREG},{_final_ctes()},") + f"""
 UNION ALL
 SELECT 8, 'final_validation', (SELECT lam FROM best), round({_rmse_of(_FULL_PRED, 'fin_scored')}, 6) + 0.0,
-       (count(*) - count({_FULL_PRED}))::BIGINT
+       CASE WHEN (SELECT count(*) FROM best) > 0 THEN (count(*) - count({_FULL_PRED}))::BIGINT END
 FROM fin_scored"""
 
 EFFECT_TABLES = f"""WITH {_SPLITS},{_final_ctes()}
-SELECT 'movie' AS effect, CAST(movieId AS VARCHAR) AS key, n, round(b, 6) + 0.0 AS b FROM fin_movie
-UNION ALL SELECT 'user', CAST(userId AS VARCHAR), n, round(b, 6) + 0.0 FROM fin_user
-UNION ALL SELECT 'genres', genres, n, round(b, 6) + 0.0 FROM fin_genres
-UNION ALL SELECT 'week', strftime(date, '%Y-%m-%d'), n, round(b, 6) + 0.0 FROM fin_week
-UNION ALL SELECT 'release', CAST(released AS VARCHAR), n, round(b, 6) + 0.0 FROM fin_release"""
+SELECT 'movie' AS effect, CAST(movieId AS VARCHAR) AS key, n, round(b, 6) + 0.0 AS b FROM fin_movie WHERE (SELECT count(*) FROM best) > 0
+UNION ALL SELECT 'user', CAST(userId AS VARCHAR), n, round(b, 6) + 0.0 FROM fin_user WHERE (SELECT count(*) FROM best) > 0
+UNION ALL SELECT 'genres', genres, n, round(b, 6) + 0.0 FROM fin_genres WHERE (SELECT count(*) FROM best) > 0
+UNION ALL SELECT 'week', strftime(date, '%Y-%m-%d'), n, round(b, 6) + 0.0 FROM fin_week WHERE (SELECT count(*) FROM best) > 0
+UNION ALL SELECT 'release', CAST(released AS VARCHAR), n, round(b, 6) + 0.0 FROM fin_release WHERE (SELECT count(*) FROM best) > 0"""
 
 SCORE_RATINGS = f"""WITH {_SPLITS},{_final_ctes()}
 SELECT userId, movieId, rating, round({_FULL_PRED}, 6) + 0.0 AS pred,
        round({_FULL_PRED} - rating, 6) + 0.0 AS error
-FROM fin_scored"""
+FROM fin_scored WHERE (SELECT count(*) FROM best) > 0"""
 
 ERROR_BY_GENRE = f"""WITH {_SPLITS},{_final_ctes()},
 tagged AS (
@@ -530,7 +530,7 @@ tagged AS (
 )
 SELECT genre, count(*)::BIGINT AS n, (count(*) - count(pred))::BIGINT AS n_unscored,
        round(sqrt(avg((pred - rating) * (pred - rating)) FILTER (WHERE pred IS NOT NULL)), 6) + 0.0 AS rmse
-FROM tagged GROUP BY genre"""
+FROM tagged WHERE (SELECT count(*) FROM best) > 0 GROUP BY genre"""
 
 
 # Delivered archives ----------------------------------------------------------------------
@@ -656,3 +656,32 @@ SELECT c.archive, c.member, c.n_lines,
               THEN CAST(regexp_extract(r.line, 'and ([0-9]+) movie records', 1) AS BIGINT) = c.n_lines END AS matches
 FROM counts c LEFT JOIN q ON q.archive = c.archive AND q.member = c.member
 LEFT JOIN readme r ON r.archive = c.archive"""
+
+
+# Further analysis -----------------------------------------------------------------------
+
+USER_ACTIVITY = f"""WITH {_BASE}
+SELECT userId, count(*)::BIGINT AS n_ratings, round(avg(rating), 6) + 0.0 AS mean_rating,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+       round(count(*) / (SELECT count(*) FROM mi), 6) + 0.0 AS share
+FROM mi GROUP BY userId"""
+
+MOVIE_EFFECT_SHRINKAGE = f"""WITH {_SPLITS},{_final_ctes()},
+plain AS (SELECT movieId, avg(rating - (SELECT avg(rating) FROM dev)) AS b FROM dev GROUP BY movieId)
+SELECT f.movieId, f.n, round(p.b, 6) + 0.0 AS b_unregularized, round(f.b, 6) + 0.0 AS b_final,
+       (SELECT lam FROM best) AS lam
+FROM fin_movie f JOIN plain p ON f.movieId = p.movieId
+WHERE (SELECT count(*) FROM best) > 0"""
+
+VALIDATION_BY_ACTIVITY = f"""WITH {_SPLITS},{_final_ctes()},
+activity AS (SELECT userId, count(*) AS dev_ratings FROM dev GROUP BY userId),
+banded AS (
+  SELECT s.userId, {_FULL_PRED} AS pred, s.rating,
+         CASE WHEN a.dev_ratings BETWEEN 1 AND 9 THEN '1-9' WHEN a.dev_ratings BETWEEN 10 AND 49 THEN '10-49'
+              WHEN a.dev_ratings BETWEEN 50 AND 199 THEN '50-199' WHEN a.dev_ratings >= 200 THEN '200+' END AS band
+  FROM fin_scored s LEFT JOIN activity a ON s.userId = a.userId
+)
+SELECT band, count(DISTINCT userId)::BIGINT AS n_users, count(*)::BIGINT AS n,
+       (count(*) - count(pred))::BIGINT AS n_unscored,
+       round(sqrt(avg((pred - rating) * (pred - rating)) FILTER (WHERE pred IS NOT NULL)), 6) + 0.0 AS rmse
+FROM banded WHERE (SELECT count(*) FROM best) > 0 GROUP BY band"""
