@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateline.functions import columns as C
+from rateline.session import materialize
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp", "loaded_at"]
 PAIR = ["userId", "movieId"]
 
 
-def rating_reason(df: DataFrame | None = None) -> Column:
+def rating_reason() -> Column:
     """First validation rule a raw rating row breaks, or null when it is valid."""
     any_null = (F.col("userId").isNull() | F.col("movieId").isNull()
                 | F.col("rating").isNull() | F.col("timestamp").isNull())
@@ -123,7 +124,7 @@ def max_before_in_arrival_order(rows: DataFrame, partitions: int | None = None)
     ranged = (rows.withColumn("_arrival", arrival)
               .repartitionByRange(n, "userId", "movieId", "_arrival")
               .withColumn("_part", F.spark_partition_id()))
-    ranged = ranged.checkpoint(eager=True)
+    ranged = materialize(ranged)
     summary = ranged.groupBy("_part", *PAIR).agg(F.max("timestamp").alias("_part_max"))
     earlier = (summary
                .withColumn("_carry", F.max("_part_max").over(

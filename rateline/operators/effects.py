@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateline.operators.relational import join_null_safe
+from rateline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,7 @@ class BiasModel:
 
 
 def _materialize(name: str, df: DataFrame) -> DataFrame:
-    from rateline.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def attach_effects(df: DataFrame, effects: Sequence[Effect], tables: Sequence[DataFrame],

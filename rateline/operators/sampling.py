@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rateline.operators.ordering import exact_quantiles, quantiles_from_counts, value_counts_if_few
 from rateline.operators.relational import keep_known
-from rateline.session import checkpoint_dir
+from rateline.session import materialize
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 PREFIX_STEP = 3
@@ -87,8 +87,7 @@ def stratified_sample(df: DataFrame, target: str = "rating", p: float = 0.1, see
     flagged = df.withColumn("stratum", stratum_column(target, breaks)).withColumn(
         "_digest", digest_column(seed, key))
     # The digest is the costly part; compute it once and cut the lineage here.
-    checkpoint_dir(df.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
+    flagged = materialize(flagged)
     quotas = {st: quota(n, p) for st, n in sizes.items()}
     thresholds = _thresholds(flagged, key, quotas, sizes)
     types = [flagged.schema["_digest"].dataType] + [flagged.schema[k].dataType for k in key]

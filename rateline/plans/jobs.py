@@ -16,6 +16,7 @@ from rateline.operators import cleaning, effects, profiling, relational, samplin
 from rateline.sources import archives
 from rateline.plans.analysis import SPLITS, Analysis
 from rateline.plans.output import present
+from rateline.session import materialize
 
 _ANALYSES: dict = {}
 
@@ -133,7 +134,7 @@ def select_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _semi_anti(a: Analysis):
-    parts = _partitioned(a).checkpoint(eager=True)
+    parts = materialize(_partitioned(a))
     sampled = parts.where(F.col("part") == "sampled").select(*relational.MODEL_COLUMNS)
     rest = parts.where(F.col("part") == "rest").select(*relational.MODEL_COLUMNS)
     kept = sampling.semi_join_known(sampled, rest)

@@ -58,3 +58,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="rateline-checkpoints-", dir=os.environ.get("TMPDIR", "/tmp"))
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
+
+
+def materialize(df):
+    """Checkpoint ``df`` eagerly into the session's checkpoint folder, cutting its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

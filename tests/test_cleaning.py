@@ -80,3 +80,15 @@ def test_movies_quality_flags(spark):
     assert [out[i].bad_genres for i in range(1, 8)] == [False, True, True, False, True, True, True]
     assert out[2].padded_title and out[2].no_year and out[3].no_year and not out[1].no_year
     assert out[1].n_ratings == 1 and out[2].n_ratings == 0
+
+
+def test_merging_arrival_halves_equals_one_upsert(spark, sf001):
+    from rateline.plans import jobs
+    from pyspark.sql import functions as F
+    clean = jobs.analysis(spark, sf001).clean
+    cut = clean.agg(F.expr("percentile_approx(unix_micros(loaded_at), 0.5)")).first()[0]
+    early = clean.where(F.unix_micros("loaded_at") < cut)
+    late = clean.where(F.unix_micros("loaded_at") >= cut)
+    merged = cleaning.merge_current(cleaning.current_ratings(early), cleaning.current_ratings(late))
+    whole = cleaning.current_ratings(clean)
+    assert merged.exceptAll(whole).count() == 0 and whole.exceptAll(merged).count() == 0
