@@ -74,6 +74,22 @@ def attach_effects(df: DataFrame, effects: Sequence[Effect], tables: Sequence[Da
     return out
 
 
+def _double(value: float | None) -> str:
+    """Exact SQL text for a double (shortest round-trip form, cast from a string)."""
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def _effects_sql(names: Sequence[str], slot: int, prefix: str = "_b_", unseen: str = "null") -> str:
+    """SQL text of the sum of the named effects at ``slot`` (0.0 when there are none).
+
+    Wide fits build hundreds of such sums; parsing SQL text costs one call each instead
+    of one call per operator."""
+    terms = [f"{prefix}{n}[{slot}]" for n in names]
+    if unseen == "zero":
+        terms = [f"coalesce({t}, 0.0D)" for t in terms]
+    return "(" + " + ".join(["0.0D", *terms]) + ")"
+
+
 def _sum_effects(names: Sequence[str], slot: int, prefix: str = "_b_", unseen: str = "null") -> Column:
     total = F.lit(0.0)
     for name in names:
@@ -105,16 +121,16 @@ def fit(train: DataFrame, effects: Sequence[Effect], lams: Sequence[float] = (0.
     for i, e in enumerate(effects):
         joined = attach_effects(base, effects[:i], tables)
         prior = [p.name for p in effects[:i]]
-        sums = [F.sum(F.col(target) - F.lit(mu) - _sum_effects(prior, s)).alias(f"_s{s}")
+        sums = [F.expr(f"sum(`{target}` - {_double(mu)} - {_effects_sql(prior, s)}) AS _s{s}")
                 for s in range(len(lams))]
         grouped = joined.groupBy(e.key).agg(F.count(F.lit(1)).alias("n"), *sums)
         slots = []
         for s, lam in enumerate(lams):
-            total = F.col(f"_s{s}")
+            total = f"_s{s}"
             if overrides.get(s, {}).get(e.name, e.shrink) == "mean":
-                total = total / F.col("n")
-            slots.append(total / (F.col("n") + F.lit(lam)))
-        table = grouped.select(e.key, "n", F.array(*slots).alias("b"))
+                total = f"({total} / n)"
+            slots.append(f"{total} / (n + {_double(lam)})")
+        table = grouped.select(e.key, "n", F.expr(f"array({', '.join(slots)}) AS b"))
         tables.append(store(e.name, table))
     return BiasModel(mu, n, lams, effects, tables)
 
@@ -130,9 +146,8 @@ def predictions(model: BiasModel, df: DataFrame, upto: int | None = None,
     effects, tables = model.effects[:upto], model.tables[:upto]
     joined = attach_effects(df, effects, tables)
     names = [e.name for e in effects]
-    mu = F.lit(model.mu).cast("double")
-    pred = F.array(*[mu + _sum_effects(names, s, unseen=unseen) for s in range(len(model.lams))])
-    return joined.withColumn("pred", pred).drop(*["_b_" + n for n in names])
+    slots = [f"{_double(model.mu)} + {_effects_sql(names, s, unseen=unseen)}" for s in range(len(model.lams))]
+    return joined.withColumn("pred", F.expr(f"array({', '.join(slots)})")).drop(*["_b_" + n for n in names])
 
 
 def effect_columns(model: BiasModel, df: DataFrame, slot: int = 0) -> DataFrame:
@@ -190,17 +205,17 @@ def score_table(model: BiasModel, df: DataFrame, prefix_slot: int | None = None,
     """
     joined = attach_effects(df, model.effects, model.tables)
     names = [e.name for e in model.effects]
-    mu = F.lit(model.mu).cast("double")
+    mu = _double(model.mu)
     specs = []
     if prefix_slot is not None:
         for k in range(len(names) + 1):
-            specs.append(("prefix", k + 1, None, mu + _sum_effects(names[:k], prefix_slot)))
+            specs.append(("prefix", k + 1, None, f"({mu} + {_effects_sql(names[:k], prefix_slot)})"))
     for s in sweep_slots or []:
-        specs.append(("sweep", None, model.lams[s], mu + _sum_effects(names, s)))
+        specs.append(("sweep", None, model.lams[s], f"({mu} + {_effects_sql(names, s)})"))
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, (_, _, _, pred) in enumerate(specs):
-        err = pred - F.col(target)
-        aggs += [F.sum(err * err).alias(f"_sse{i}"), F.count(pred).alias(f"_c{i}")]
+        err = f"({pred} - `{target}`)"
+        aggs += [F.expr(f"sum({err} * {err}) AS _sse{i}"), F.expr(f"count({pred}) AS _c{i}")]
     one = joined.agg(*aggs)
     rows = [F.struct(F.lit(kind).alias("kind"), F.lit(step).cast("int").alias("step"),
                      F.lit(lam).cast("double").alias("lam"),
