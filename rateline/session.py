@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for display, adaptive execution for runtime
-# broadcast decisions, skew splitting and partition coalescing.
+# broadcast decisions, skew splitting and partition coalescing, and a disk-backed
+# state store for the streaming upserts.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,9 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streaming state (one row per user and movie) lives in RocksDB off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
