@@ -280,14 +280,25 @@ def _profile(spark: SparkSession, a: Analysis) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.min("released").alias("first_released"), F.max("released").alias("last_released"))
-    top = (labelled.groupBy("split", "rating").count()
-           .groupBy("split").agg(F.max(F.struct("count", "rating")).alias("_top"))
-           .select("split", F.col("_top.rating").alias("top_rating")))
-    from rateline.operators.ordering import exact_quantiles
-    med = exact_quantiles(labelled, "rating", [0.5], group="split", groups=labels, few_values=True)
-    medians = spark.createDataFrame([(g, med.get((g, 0.5))) for g in labels], "split string, median_rating double")
+    from rateline.operators.ordering import exact_quantiles, quantiles_from_counts, value_counts_if_few
+    counts = value_counts_if_few(labelled, "rating", group="split")
+    if counts is not None:
+        # Few distinct ratings: the median and the commonest rating come from one count table.
+        rows = []
+        for g in labels:
+            pairs = counts.get(g, [])
+            top_rating = max(pairs, key=lambda vn: (vn[1], vn[0]))[0] if pairs else None
+            rows.append((g, quantiles_from_counts(pairs, [0.5])[0.5], top_rating))
+        medians = spark.createDataFrame(rows, "split string, median_rating double, top_rating double")
+    else:
+        top = (labelled.groupBy("split", "rating").count()
+               .groupBy("split").agg(F.max(F.struct("count", "rating")).alias("_top"))
+               .select("split", F.col("_top.rating").alias("top_rating")))
+        med = exact_quantiles(labelled, "rating", [0.5], group="split", groups=labels)
+        medians = (spark.createDataFrame([(g, med.get((g, 0.5))) for g in labels], "split string, median_rating double")
+                   .join(top, "split", "left"))
     names = spark.createDataFrame([(x,) for x in labels], "split string")
-    return (names.join(base, "split", "left").join(medians, "split", "left").join(top, "split", "left")
+    return (names.join(base, "split", "left").join(medians, "split", "left")
             .select("split", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_rows", "n_users", "n_movies"]],
                     "mean_rating", "median_rating", "first_date", "last_date", "first_released",
                     "last_released", "top_rating"))
