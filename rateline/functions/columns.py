@@ -75,6 +75,22 @@ def round_to_week(c: str | Column) -> Column:
     return F.timestamp_seconds(week_start_seconds(c))
 
 
+DAY_SECONDS = 86400
+
+
+def utc_weekday(c: str | Column) -> Column:
+    """Day of the week of epoch seconds in UTC, 1 for Sunday to 7 for Saturday.
+
+    The epoch day 0 (1970-01-01) was a Thursday, day 5 in this numbering."""
+    day = F.floor(col(c) / F.lit(DAY_SECONDS))
+    return (F.pmod(day + F.lit(4), F.lit(7)) + F.lit(1)).cast("int")
+
+
+def utc_hour(c: str | Column) -> Column:
+    """Hour of the day (0 to 23) of epoch seconds in UTC."""
+    return F.floor(F.pmod(col(c), F.lit(DAY_SECONDS)) / F.lit(3600)).cast("int")
+
+
 def release_year(title: str | Column) -> Column:
     """The four characters before the last one of the title, when all are digits."""
     t = col(title)

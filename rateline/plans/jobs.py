@@ -684,3 +684,26 @@ def validation_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count("pred").alias("_c"), F.avg(F.when(F.col("pred").isNotNull(), err)).alias("_mse")))
     return present(out.select("band", "n_users", "n", (F.col("n") - F.col("_c")).alias("n_unscored"),
                               F.when(F.col("_c") > 0, F.sqrt("_mse")).alias("rmse")))
+
+
+def rating_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-model validation error per UTC weekday (1 Sunday to 7 Saturday) and hour.
+
+    The model has no time-of-day term. A bucket whose mean error (prediction minus
+    rating) stays far from zero shows a pattern such a term could capture; errors near
+    zero everywhere say it is not worth adding. At most 168 groups, each partially
+    aggregated before the shuffle.
+    """
+    a = analysis(spark, data_dir)
+    if a.final_model is None:
+        return spark.createDataFrame([], "weekday int, hour int, n bigint, mean_rating double, "
+                                         "n_unscored bigint, mean_error double, rmse double")
+    scored = effects.predictions(a.final_model, a.validation).select(
+        C.utc_weekday("timestamp").alias("weekday"), C.utc_hour("timestamp").alias("hour"),
+        "rating", (F.col("pred")[0] - F.col("rating")).alias("error"))
+    out = scored.groupBy("weekday", "hour").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"), F.count("error").alias("_c"),
+        F.avg("error").alias("mean_error"), F.avg(F.col("error") * F.col("error")).alias("_mse"))
+    return present(out.select("weekday", "hour", "n", "mean_rating",
+                              (F.col("n") - F.col("_c")).alias("n_unscored"), "mean_error",
+                              F.when(F.col("_c") > 0, F.sqrt("_mse")).alias("rmse")))

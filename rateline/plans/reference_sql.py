@@ -142,7 +142,7 @@ def _effects(fit: str, tag: str, lam: str | None, release_mean: bool) -> str:
 def _scored(src: str, tag: str, name: str) -> str:
     return f"""
 {name} AS (
-  SELECT s.userId, s.movieId, s.rating, s.genres,
+  SELECT s.userId, s.movieId, s.rating, s."timestamp", s.genres,
          m.b AS b_movie, u.b AS b_user, g.b AS b_genres, w.b AS b_week, r.b AS b_release,
          (SELECT mu FROM {tag}_mu) AS mu
   FROM {src} s
@@ -685,3 +685,15 @@ SELECT band, count(DISTINCT userId)::BIGINT AS n_users, count(*)::BIGINT AS n,
        (count(*) - count(pred))::BIGINT AS n_unscored,
        round(sqrt(avg((pred - rating) * (pred - rating)) FILTER (WHERE pred IS NOT NULL)), 6) + 0.0 AS rmse
 FROM banded WHERE (SELECT count(*) FROM best) > 0 GROUP BY band"""
+
+RATING_TIME_OF_DAY = f"""WITH {_SPLITS},{_final_ctes()},
+timed AS (
+  SELECT ((floor("timestamp" / 86400)::BIGINT + 4) % 7 + 7) % 7 + 1 AS weekday,
+         floor(((("timestamp" % 86400) + 86400) % 86400) / 3600) AS hour,
+         rating, {_FULL_PRED} - rating AS error
+  FROM fin_scored
+)
+SELECT weekday::INTEGER AS weekday, hour::INTEGER AS hour, count(*)::BIGINT AS n,
+       round(avg(rating), 6) + 0.0 AS mean_rating, (count(*) - count(error))::BIGINT AS n_unscored,
+       round(avg(error), 6) + 0.0 AS mean_error, round(sqrt(avg(error * error)), 6) + 0.0 AS rmse
+FROM timed WHERE (SELECT count(*) FROM best) > 0 GROUP BY weekday, hour"""

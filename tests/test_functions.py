@@ -61,3 +61,21 @@ def test_utc_day_and_delay(spark):
     assert row[0] == dt.date(2000, 1, 4)
     assert row[1] == 3 * 86400 + 86399
     assert row[2] is True
+
+
+def test_utc_weekday_and_hour_match_python_in_any_session_zone(spark):
+    times = [0, 86399, 86400, -1, 946684799, 946684800, 1230940800, 1230940799, None]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(t,) for t in times], "x long")
+        got = [(r[0], r[1]) for r in df.select(C.utc_weekday("x"), C.utc_hour("x")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = []
+    for t in times:
+        if t is None:
+            want.append((None, None))
+            continue
+        d = dt.datetime.fromtimestamp(t, dt.timezone.utc)
+        want.append((d.isoweekday() % 7 + 1, d.hour))
+    assert got == want
