@@ -124,7 +124,7 @@ def max_before_in_arrival_order(rows: DataFrame, partitions: int | None = None)
     ranged = (rows.withColumn("_arrival", arrival)
               .repartitionByRange(n, "userId", "movieId", "_arrival")
               .withColumn("_part", F.spark_partition_id()))
-    ranged = materialize(ranged)
+    ranged = materialize(ranged, "arrival_ranges")
     summary = ranged.groupBy("_part", *PAIR).agg(F.max("timestamp").alias("_part_max"))
     earlier = (summary
                .withColumn("_carry", F.max("_part_max").over(

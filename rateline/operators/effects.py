@@ -62,7 +62,7 @@ class BiasModel:
 
 
 def _materialize(name: str, df: DataFrame) -> DataFrame:
-    return materialize(df)
+    return materialize(df, f"effect_{name}")
 
 
 def attach_effects(df: DataFrame, effects: Sequence[Effect], tables: Sequence[DataFrame],

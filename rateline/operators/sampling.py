@@ -87,7 +87,7 @@ def stratified_sample(df: DataFrame, target: str = "rating", p: float = 0.1, see
     flagged = df.withColumn("stratum", stratum_column(target, breaks)).withColumn(
         "_digest", digest_column(seed, key))
     # The digest is the costly part; compute it once and cut the lineage here.
-    flagged = materialize(flagged)
+    flagged = materialize(flagged, "sample_digests")
     quotas = {st: quota(n, p) for st, n in sizes.items()}
     thresholds = _thresholds(flagged, key, quotas, sizes)
     types = [flagged.schema["_digest"].dataType] + [flagged.schema[k].dataType for k in key]

@@ -134,7 +134,7 @@ def select_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _semi_anti(a: Analysis):
-    parts = materialize(_partitioned(a))
+    parts = materialize(_partitioned(a), "sample_parts")
     sampled = parts.where(F.col("part") == "sampled").select(*relational.MODEL_COLUMNS)
     rest = parts.where(F.col("part") == "rest").select(*relational.MODEL_COLUMNS)
     kept = sampling.semi_join_known(sampled, rest)

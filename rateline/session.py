@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,7 +65,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
-def materialize(df):
-    """Checkpoint ``df`` eagerly into the session's checkpoint folder, cutting its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint and survives the loss of an
+    executor, but later reads get column pruning and pushed-down filters, so a pass
+    that needs two columns of a wide stage reads only those two.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/rateline-stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
