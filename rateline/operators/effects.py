@@ -121,12 +121,14 @@ def fit(train: DataFrame, effects: Sequence[Effect], lams: Sequence[float] = (0.
     for i, e in enumerate(effects):
         joined = attach_effects(base, effects[:i], tables)
         prior = [p.name for p in effects[:i]]
+        # Without earlier effects the residual is the same in every slot: sum it once.
+        distinct = range(len(lams)) if prior else range(min(1, len(lams)))
         sums = [F.expr(f"sum(`{target}` - {_double(mu)} - {_effects_sql(prior, s)}) AS _s{s}")
-                for s in range(len(lams))]
+                for s in distinct]
         grouped = joined.groupBy(e.key).agg(F.count(F.lit(1)).alias("n"), *sums)
         slots = []
         for s, lam in enumerate(lams):
-            total = f"_s{s}"
+            total = f"_s{s if prior else 0}"
             if overrides.get(s, {}).get(e.name, e.shrink) == "mean":
                 total = f"({total} / n)"
             slots.append(f"{total} / (n + {_double(lam)})")
@@ -223,3 +225,92 @@ def score_table(model: BiasModel, df: DataFrame, prefix_slot: int | None = None,
                      (F.col("n") - F.col(f"_c{i}")).alias("n_unscored"), F.col("n").alias("n"))
             for i, (kind, step, lam, _) in enumerate(specs)]
     return one.select(F.inline(F.array(*rows)))
+
+
+@dataclass
+class NestedFit:
+    """Two models fitted in one pass per effect: an inner model on the rows flagged
+    ``_in`` (one slot per ``inner_lams``) and an outer model on all rows (one slot per
+    ``outer_lams``). Each stored table holds key, ``n``, ``n_in``, ``b`` and ``b_in``;
+    ``b_in`` is null for keys without inner rows, which the inner model has not seen."""
+    mu_in: float | None
+    n_in: int
+    mu: float | None
+    n: int
+    inner_lams: list[float]
+    outer_lams: list[float]
+    effects: list[Effect]
+    tables: list[DataFrame]
+
+    def inner(self) -> BiasModel:
+        tables = [t.where(F.col("n_in") > 0).select(e.key, F.col("n_in").alias("n"), F.col("b_in").alias("b"))
+                  for e, t in zip(self.effects, self.tables)]
+        return BiasModel(self.mu_in, self.n_in, self.inner_lams, self.effects, tables)
+
+    def outer(self, slot: int) -> BiasModel:
+        """The outer model at one lambda slot, as a one-slot model."""
+        tables = [t.select(e.key, "n", F.array(F.col("b")[slot]).alias("b"))
+                  for e, t in zip(self.effects, self.tables)]
+        return BiasModel(self.mu, self.n, [self.outer_lams[slot]], self.effects, tables)
+
+
+def _attach_nested(df: DataFrame, effects: Sequence[Effect], tables: Sequence[DataFrame]) -> DataFrame:
+    out = df
+    for e, t in zip(effects, tables):
+        right = t.select(e.key, F.col("b_in").alias("_bi_" + e.name), F.col("b").alias("_b_" + e.name))
+        out = join_null_safe(out, right, [e.key], "left")
+    return out
+
+
+def fit_nested(rows: DataFrame, inner: Column, effects: Sequence[Effect], inner_lams: Sequence[float],
+               outer_lams: Sequence[float], target: str = "rating",
+               store: Callable[[str, DataFrame], DataFrame] | None = None,
+               inner_overrides: dict[int, dict[str, str]] | None = None) -> NestedFit:
+    """Fit the inner model (rows where ``inner`` holds) and the outer model (all rows)
+    together: the same arithmetic as two calls of :func:`fit`, in half the passes.
+
+    A tuning fit on train and the final refit on development (train plus test) read
+    development once per effect instead of train and then development again.
+    """
+    inner_overrides = inner_overrides or {}
+    store = store or _materialize
+    inner_lams = [float(v) for v in inner_lams]
+    outer_lams = [float(v) for v in outer_lams]
+    effects = list(effects)
+    keys = list(dict.fromkeys(e.key for e in effects))
+    base = rows.select(target, *keys, inner.alias("_in"))
+    stats = base.agg(F.avg(F.when(F.col("_in"), F.col(target))).alias("mu_in"),
+                     F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"),
+                     F.avg(target).alias("mu"), F.count(F.lit(1)).alias("n")).first()
+    mu_in, mu = _double(stats["mu_in"]), _double(stats["mu"])
+    tables: list[DataFrame] = []
+    for i, e in enumerate(effects):
+        joined = _attach_nested(base, effects[:i], tables)
+        prior = [p.name for p in effects[:i]]
+        # Without earlier effects the residual is the same in every slot: sum it once.
+        inner_slots = range(len(inner_lams)) if prior else range(min(1, len(inner_lams)))
+        outer_slots = range(len(outer_lams)) if prior else range(min(1, len(outer_lams)))
+        sums = [F.expr(f"sum(CASE WHEN _in THEN `{target}` - {mu_in} - {_effects_sql(prior, s, '_bi_')} END)"
+                       f" AS _si{s}") for s in inner_slots]
+        sums += [F.expr(f"sum(`{target}` - {mu} - {_effects_sql(prior, s, '_b_')}) AS _so{s}")
+                 for s in outer_slots]
+        grouped = joined.groupBy(e.key).agg(F.count(F.lit(1)).alias("n"),
+                                            F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"), *sums)
+        b_in = []
+        for s, lam in enumerate(inner_lams):
+            total = f"_si{s if prior else 0}"
+            if inner_overrides.get(s, {}).get(e.name, e.shrink) == "mean":
+                total = f"({total} / n_in)"
+            b_in.append(f"CASE WHEN n_in > 0 THEN {total} / (n_in + {_double(lam)}) END")
+        b = []
+        for s, lam in enumerate(outer_lams):
+            total = f"_so{s if prior else 0}"
+            if e.shrink == "mean":
+                total = f"({total} / n)"
+            b.append(f"{total} / (n + {_double(lam)})")
+        table = grouped.select(e.key, "n", "n_in", F.expr(f"array({', '.join(b_in)}) AS b_in"),
+                               F.expr(f"array({', '.join(b)}) AS b"))
+        tables.append(store(e.name, table))
+    return NestedFit(stats["mu_in"], stats["n_in"], stats["mu"], stats["n"], inner_lams, outer_lams,
+                     effects, tables)
+

@@ -4,9 +4,11 @@
     movies ────────────────────┴ join, derive features ─ model_input
     model_input ─ holdout (p 0.1, seed 1) ─ dev / validation
     dev ─ nested holdout (p 0.2, seed 2) ─ train / test
-    train ─ one fit: the unregularized model and the regularized model at every
-            lambda of the grid, as slots ─ one scoring pass on test ─ best lambda
-    dev ─ regularized refit at the best lambda ─ scores on validation
+    dev ─ one nested fit: on its train rows the unregularized model and the
+          regularized model at every lambda of the grid, and on all its rows the
+          regularized refit at every lambda, as slots of the same effect tables
+    test ─ one scoring pass of every train slot ─ best lambda
+    validation ─ scored by the development slot of the best lambda
 
 Every stage is one Parquet table in the analysis workspace; a stage that is already
 complete is read back, so a stopped run resumes and a rerun gives the same outputs.
@@ -115,14 +117,29 @@ class Analysis:
     def _store(self, prefix: str):
         return lambda name, df: self.ws.table(f"{prefix}/{name}", lambda: df)
 
+    @property
+    def nested_grid(self) -> bool:
+        """Whether the whole lambda grid fits in the slots of one nested fit."""
+        return len(self.lambdas) + 1 <= MAX_SLOTS
+
+    @cached_property
+    def nested(self) -> effects.NestedFit | None:
+        """One fit over dev: inner model on train (slot 0 unregularized, slots 1.. the
+        regularized model per lambda), outer model on all of dev (one slot per lambda)."""
+        if not self.nested_grid:
+            return None
+        dev = self.splits.where(F.col("split").isin("train", "test"))
+        return effects.fit_nested(dev, F.col("split") == F.lit("train"), effects.REGULARIZED_EFFECTS,
+                                  [0.0, *self.lambdas], self.lambdas, store=self._store("fit_nested"),
+                                  inner_overrides={0: {"release": "sum"}})
+
     @cached_property
     def tuned(self) -> BiasModel:
-        """One fit on train: slot 0 is the unregularized model (plain means), slots 1..
-        the regularized model at each lambda of the grid."""
-        lams = [0.0, *self.lambdas]
-        if len(lams) > MAX_SLOTS:
-            lams = [0.0]
-        return effects.fit(self.train, effects.REGULARIZED_EFFECTS, lams, store=self._store("fit_train"),
+        """The fit on train: slot 0 is the unregularized model (plain means), slots 1..
+        the regularized model at each lambda of the grid (when the grid fits)."""
+        if self.nested is not None:
+            return self.nested.inner()
+        return effects.fit(self.train, effects.REGULARIZED_EFFECTS, [0.0], store=self._store("fit_train"),
                            overrides={0: {"release": "sum"}})
 
     @property
@@ -167,12 +184,16 @@ class Analysis:
 
     @cached_property
     def final_model(self) -> BiasModel | None:
+        """The regularized model fitted on all of dev at the best lambda."""
         if self.best is None:
             return None
+        if self.nested is not None:
+            return self.nested.outer(self.lambdas.index(self.best[0]))
         return self.regularized([self.best[0]], on="dev")
 
     @cached_property
     def final_scores(self) -> DataFrame | None:
+        """(lam, rmse, n_unscored, n) of the final model on validation."""
         if self.final_model is None:
             return None
         return self.ws.table("final_scores", lambda: effects.sweep_scores(self.final_model, self.validation))

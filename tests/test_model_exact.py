@@ -96,3 +96,45 @@ def test_shrunk_sum_at_zero_is_mean(frames):
     plain = _b(effects.fit(train, [effects.MOVIE], [0.0]), "movie")
     mean = train.groupBy("movieId").agg(F.avg(F.col("rating") - F.lit(3.5)).alias("b")).collect()
     assert all(_close(plain[r["movieId"]], r["b"]) for r in mean)
+
+
+def _tables(model):
+    out = {}
+    for e, t in zip(model.effects, model.tables):
+        out[e.name] = {r[0]: (r["n"], list(r["b"])) for r in t.select(e.key, "n", "b").collect()}
+    return out
+
+
+def _same(a, b):
+    assert a.keys() == b.keys()
+    for name in a:
+        assert a[name].keys() == b[name].keys(), name
+        for key, (n, bs) in a[name].items():
+            n2, bs2 = b[name][key]
+            assert n == n2
+            assert all((x is None and y is None) or abs(x - y) < 1e-12 for x, y in zip(bs, bs2)), (name, key)
+
+
+def test_nested_fit_equals_two_separate_fits(spark):
+    # Movie 4 (no year, null genres) and user 5 occur only among the outer rows, so the
+    # inner model must not know them; one outer row has a null movie.
+    movies_extra = [(4, "No Year", None)]
+    rows = TRAIN + TEST + [(5, 4, 3.0, W0), (5, 1, 2.5, W1), (6, None, 4.0, W1)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    movies = spark.createDataFrame(MOVIES + movies_extra, "movieId long, title string, genres string")
+    dev = relational.derive_features(relational.join_movies(ratings, movies)).withColumn(
+        "inner", F.struct("userId", "movieId", "timestamp").isin(
+            [F.struct(F.lit(u).cast("long"), F.lit(m).cast("long"), F.lit(t).cast("long")) for u, m, _, t in TRAIN]))
+    inner_lams, outer_lams = [0.0, 0.0, 2.5, 5.0], [0.0, 2.5, 5.0]
+    nested = effects.fit_nested(dev, F.col("inner"), effects.REGULARIZED_EFFECTS, inner_lams, outer_lams,
+                                inner_overrides={0: {"release": "sum"}})
+    alone_in = effects.fit(dev.where("inner"), effects.REGULARIZED_EFFECTS, inner_lams,
+                           overrides={0: {"release": "sum"}})
+    alone_out = effects.fit(dev, effects.REGULARIZED_EFFECTS, outer_lams)
+    assert _close(nested.mu_in, Q(sum(Q(r[2]) for r in TRAIN), len(TRAIN)))
+    _same(_tables(nested.inner()), _tables(alone_in))
+    for slot in range(len(outer_lams)):
+        one = effects.fit(dev, effects.REGULARIZED_EFFECTS, [outer_lams[slot]])
+        _same(_tables(nested.outer(slot)), _tables(one))
+    assert _tables(nested.outer(1))["movie"].keys() == _tables(alone_out)["movie"].keys()
+
