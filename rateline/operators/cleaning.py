@@ -32,6 +32,24 @@ def with_copies(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def triage_ratings(ratings: DataFrame) -> DataFrame:
+    """Every distinct raw row once, with ``reason`` (null when valid), ``copies`` and
+    ``valid``: the clean table and the quarantine from one scan and one shuffle."""
+    tagged = ratings.withColumn("reason", rating_reason())
+    return (with_copies(tagged, RATING_COLUMNS + ["reason"])
+            .withColumn("valid", F.col("reason").isNull()))
+
+
+def clean_part(triaged: DataFrame) -> DataFrame:
+    """The valid rows of :func:`triage_ratings`, as :func:`clean_ratings` gives them."""
+    return triaged.where(F.col("valid")).select(*RATING_COLUMNS, "copies")
+
+
+def quarantine_part(triaged: DataFrame) -> DataFrame:
+    """The invalid rows of :func:`triage_ratings`, as :func:`ratings_quarantine` gives them."""
+    return triaged.where(~F.col("valid")).select(*RATING_COLUMNS, "reason", "copies")
+
+
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Valid rows, one per distinct row, with the number of copies received."""
     valid = ratings.where(rating_reason().isNull())

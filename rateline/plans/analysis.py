@@ -1,7 +1,7 @@
 """The ratings analysis as a chain of materialized, restartable stages.
 
-    ratings ─ clean ─ current ─┐
-    movies ────────────────────┴ join, derive features ─ model_input
+    ratings ─ triage (clean | quarantine) ─ current ─┐
+    movies ──────────────────────────────────────────┴ join, derive features ─ model_input
     model_input ─ holdout (p 0.1, seed 1) ─ dev / validation
     dev ─ nested holdout (p 0.2, seed 2) ─ train / test
     dev ─ one nested fit: on its train rows the unregularized model and the
@@ -55,16 +55,21 @@ class Analysis:
         return self.tables.movies()
 
     @cached_property
+    def triaged(self) -> DataFrame:
+        """Distinct raw rows with their copies and validation reason: one pass over raw
+        ratings serves both the clean table and the quarantine."""
+        return self.ws.table("triaged_ratings", lambda: cleaning.triage_ratings(self.ratings()))
+
+    @property
     def clean(self) -> DataFrame:
-        return self.ws.table("clean_ratings", lambda: cleaning.clean_ratings(self.ratings()))
+        return cleaning.clean_part(self.triaged)
 
-    @cached_property
+    @property
     def quarantine(self) -> DataFrame:
-        return self.ws.table("ratings_quarantine", lambda: cleaning.ratings_quarantine(self.ratings()))
+        return cleaning.quarantine_part(self.triaged)
 
     @cached_property
     def current(self) -> DataFrame:
-        self.quarantine
         return self.ws.table("current_ratings", lambda: cleaning.current_ratings(self.clean))
 
     @cached_property

@@ -33,9 +33,7 @@ def analysis(spark: SparkSession, data_dir: str) -> Analysis:
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid raw ratings, one row per distinct row with its number of copies."""
-    a = analysis(spark, data_dir)
-    a.quarantine
-    return a.clean
+    return analysis(spark, data_dir).clean
 
 
 def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +107,7 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table: clean, current, enriched ratings with derived features."""
-    a = analysis(spark, data_dir)
-    a.quarantine
-    return a.model_input
+    return analysis(spark, data_dir).model_input
 
 
 # Splits --------------------------------------------------------------------------------
@@ -546,7 +542,6 @@ def ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     the dataset profile, the lambda sweep and the final effect tables.
     """
     a = analysis(spark, data_dir)
-    a.quarantine
     dataset_profile(spark, data_dir)
     effect_tables(spark, data_dir)
     board = _leaderboard(spark, a)

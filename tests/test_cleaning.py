@@ -22,6 +22,20 @@ def test_quarantine_reasons_in_order(spark):
     assert len(clean) == 1 and clean[0].copies == 2
 
 
+def test_triage_parts_equal_clean_and_quarantine(spark):
+    rows = [(None, 1, 9.0, 0, at(T0)), (1, 1, 3.7, 0, at(T0)), (1, 1, 3.0, 0, at(T0)),
+            (1, None, None, None, at(T0)), (1, None, None, None, at(T0)),
+            (1, 1, 3.0, T0 + 10, at(T0)), (1, 1, 3.0, T0, at(T0)), (1, 1, 3.0, T0, at(T0)),
+            (2, 5, 0.5, T0 - 1, at(T0))]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    triaged = cleaning.triage_ratings(raw)
+    for part, whole in ((cleaning.clean_part, cleaning.clean_ratings),
+                        (cleaning.quarantine_part, cleaning.ratings_quarantine)):
+        got, want = part(triaged), whole(raw)
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_current_rating_latest_wins_regardless_of_arrival(spark):
     rows = [(1, 1, 2.0, T0, at(T0 + 5)), (1, 1, 4.0, T0 + 100, at(T0 + 200)),
             (1, 1, 1.0, T0 + 50, at(T0 + 900)),  # late and older: never replaces the newer one
