@@ -279,32 +279,54 @@ def fit_nested(rows: DataFrame, inner: Column, effects: Sequence[Effect], inner_
     effects = list(effects)
     keys = list(dict.fromkeys(e.key for e in effects))
     base = rows.select(target, *keys, inner.alias("_in"))
-    stats = base.agg(F.avg(F.when(F.col("_in"), F.col(target))).alias("mu_in"),
-                     F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"),
-                     F.avg(target).alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    mu_in, mu = _double(stats["mu_in"]), _double(stats["mu"])
     tables: list[DataFrame] = []
+    stats = None
+    if not effects:
+        stats = base.agg(F.avg(F.when(F.col("_in"), F.col(target))).alias("mu_in"),
+                         F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"),
+                         F.avg(target).alias("mu"), F.count(F.lit(1)).alias("n")).first()
     for i, e in enumerate(effects):
-        joined = _attach_nested(base, effects[:i], tables)
         prior = [p.name for p in effects[:i]]
-        # Without earlier effects the residual is the same in every slot: sum it once.
-        inner_slots = range(len(inner_lams)) if prior else range(min(1, len(inner_lams)))
-        outer_slots = range(len(outer_lams)) if prior else range(min(1, len(outer_lams)))
-        sums = [F.expr(f"sum(CASE WHEN _in THEN `{target}` - {mu_in} - {_effects_sql(prior, s, '_bi_')} END)"
-                       f" AS _si{s}") for s in inner_slots]
-        sums += [F.expr(f"sum(`{target}` - {mu} - {_effects_sql(prior, s, '_b_')}) AS _so{s}")
-                 for s in outer_slots]
-        grouped = joined.groupBy(e.key).agg(F.count(F.lit(1)).alias("n"),
-                                            F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"), *sums)
+        if not prior:
+            # The first effect's plain sums also give both means, so no pass of its own
+            # computes them; its residual sums follow as sum(r) - n * mu.
+            grouped = store(f"{e.name}_sums", base.groupBy(e.key).agg(
+                F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"),
+                F.sum(F.when(F.col("_in"), F.col(target))).alias("_si"), F.sum(target).alias("_so")))
+            stats = grouped.agg(F.expr("try_divide(sum(_si), sum(n_in))").alias("mu_in"),
+                                F.coalesce(F.sum("n_in"), F.lit(0)).alias("n_in"),
+                                F.expr("try_divide(sum(_so), sum(n))").alias("mu"),
+                                F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
+            mu_in, mu = _double(stats["mu_in"]), _double(stats["mu"])
+
+            def inner_total(s: int) -> str:
+                return f"(_si - n_in * {mu_in})"
+
+            def outer_total(s: int) -> str:
+                return f"(_so - n * {mu})"
+        else:
+            joined = _attach_nested(base, effects[:i], tables)
+            sums = [F.expr(f"sum(CASE WHEN _in THEN `{target}` - {mu_in} - {_effects_sql(prior, s, '_bi_')} END)"
+                           f" AS _si{s}") for s in range(len(inner_lams))]
+            sums += [F.expr(f"sum(`{target}` - {mu} - {_effects_sql(prior, s, '_b_')}) AS _so{s}")
+                     for s in range(len(outer_lams))]
+            grouped = joined.groupBy(e.key).agg(F.count(F.lit(1)).alias("n"),
+                                                F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"), *sums)
+
+            def inner_total(s: int) -> str:
+                return f"_si{s}"
+
+            def outer_total(s: int) -> str:
+                return f"_so{s}"
         b_in = []
         for s, lam in enumerate(inner_lams):
-            total = f"_si{s if prior else 0}"
+            total = inner_total(s)
             if inner_overrides.get(s, {}).get(e.name, e.shrink) == "mean":
                 total = f"({total} / n_in)"
             b_in.append(f"CASE WHEN n_in > 0 THEN {total} / (n_in + {_double(lam)}) END")
         b = []
         for s, lam in enumerate(outer_lams):
-            total = f"_so{s if prior else 0}"
+            total = outer_total(s)
             if e.shrink == "mean":
                 total = f"({total} / n)"
             b.append(f"{total} / (n + {_double(lam)})")
