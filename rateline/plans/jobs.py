@@ -265,21 +265,42 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.ws.table("dataset_profile", lambda: present(_profile(spark, a)))
 
 
+def _distinct_per_split(splits: DataFrame, key: str, out: str) -> DataFrame:
+    """(split, out): distinct non-null ``key`` values per split, dev being train or test.
+
+    One grouped pass per key marks in which splits each value occurs, so no split's
+    rows are duplicated and no distinct aggregate expands the table."""
+    parts = ["train", "test", "validation"]
+    flags = (splits.where(F.col(key).isNotNull()).groupBy(key)
+             .agg(*[F.max(F.col("split") == F.lit(p)).alias(p) for p in parts]))
+    counts = flags.agg(*[F.count_if(F.col(p)).alias(p) for p in parts],
+                       F.count_if(F.col("train") | F.col("test")).alias("dev"))
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(p).alias("split"), F.col(p).alias(out)) for p in ["dev", *parts]])))
+
+
 def _profile(spark: SparkSession, a: Analysis) -> DataFrame:
     labels = ["dev", "validation", "train", "test"]
     s = a.splits.select("split", "userId", "movieId", "rating", "date", "released")
-    labelled = s.unionByName(s.where(F.col("split").isin("train", "test")).withColumn("split", F.lit("dev")))
-    base = labelled.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("userId").alias("n_users"),
-        F.count_distinct("movieId").alias("n_movies"),
-        F.avg("rating").alias("mean_rating"),
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.min("released").alias("first_released"), F.max("released").alias("last_released"))
+    # A train or test row also counts for dev (train plus test): it carries both labels
+    # into the partial aggregate, so the split table is scanned once.
+    label = F.explode(F.when(F.col("split").isin("train", "test"), F.array(F.col("split"), F.lit("dev")))
+                      .otherwise(F.array(F.col("split"))))
+    base = (s.select(label.alias("split"), "rating", "date", "released").groupBy("split").agg(
+                F.count(F.lit(1)).alias("n_rows"), F.avg("rating").alias("mean_rating"),
+                F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                F.min("released").alias("first_released"), F.max("released").alias("last_released"))
+            .join(_distinct_per_split(s, "userId", "n_users"), "split", "left")
+            .join(_distinct_per_split(s, "movieId", "n_movies"), "split", "left"))
     from rateline.operators.ordering import exact_quantiles, quantiles_from_counts, value_counts_if_few
-    counts = value_counts_if_few(labelled, "rating", group="split")
+    counts = value_counts_if_few(s, "rating", group="split")
     if counts is not None:
         # Few distinct ratings: the median and the commonest rating come from one count table.
+        merged: dict = {}
+        for part in ("train", "test"):
+            for v, n in counts.get(part, []):
+                merged[v] = merged.get(v, 0) + n
+        counts["dev"] = list(merged.items())
         rows = []
         for g in labels:
             pairs = counts.get(g, [])
@@ -287,6 +308,7 @@ def _profile(spark: SparkSession, a: Analysis) -> DataFrame:
             rows.append((g, quantiles_from_counts(pairs, [0.5])[0.5], top_rating))
         medians = spark.createDataFrame(rows, "split string, median_rating double, top_rating double")
     else:
+        labelled = s.unionByName(s.where(F.col("split").isin("train", "test")).withColumn("split", F.lit("dev")))
         top = (labelled.groupBy("split", "rating").count()
                .groupBy("split").agg(F.max(F.struct("count", "rating")).alias("_top"))
                .select("split", F.col("_top.rating").alias("top_rating")))
