@@ -21,3 +21,29 @@ def test_fit_plans_stay_small(spark, sf001):
     plan = _plan(effects.sweep_scores(model, a.test))
     assert plan.count("Scan ") + plan.count("Scan parquet") < 40
     assert "PythonUDF" not in plan
+
+
+def _same_score(a, b):
+    # An RMSE is null when some rows could not be scored; both paths must agree on that.
+    return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-9)
+
+
+def test_wide_lambda_grid_falls_back_to_separate_fits_with_the_same_scores(spark, sf001):
+    from rateline.plans.analysis import MAX_SLOTS, Analysis
+    folder = sf001
+    grid = [i / 4 for i in range(MAX_SLOTS + 4)]
+    wide = Analysis(spark, folder, lambdas=grid)
+    narrow = Analysis(spark, folder, lambdas=grid[::4])
+    assert wide.nested is None and narrow.nested is not None
+    wide_sweep = {r.lam: r.rmse for r in wide.sweep.collect()}
+    assert set(wide_sweep) == set(grid)
+    for r in narrow.sweep.collect():
+        assert _same_score(wide_sweep[r.lam], r.rmse)
+    narrow_prefix = {r.step: r.rmse for r in narrow.prefix_scores.collect()}
+    for r in wide.prefix_scores.collect():
+        assert _same_score(narrow_prefix[r.step], r.rmse)
+    assert wide.best is not None and narrow.best is not None
+    final_wide = wide.final_scores.first()
+    refit = Analysis(spark, folder, lambdas=[wide.best[0]])
+    assert refit.nested is not None
+    assert _same_score(refit.final_scores.first().rmse, final_wide.rmse)
