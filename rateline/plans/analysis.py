@@ -89,14 +89,17 @@ class Analysis:
 
     @cached_property
     def splits(self) -> DataFrame:
-        """model_input with ``split`` 'train', 'test' or 'validation'."""
+        """model_input with ``split`` 'train', 'test' or 'validation'.
+
+        Only train and test are written; validation rows are read from the hold-out
+        stage's own partition instead of being copied."""
         p, seed = self.inner_params
 
         def build():
             dev = self.holdout.where(F.col("split") == "dev").drop("split")
-            inner = sampling.covered_holdout(dev, p, seed, "test", "train")
-            return inner.unionByName(self.holdout.where(F.col("split") == "validation"))
-        return self.ws.table("model_splits", build, partition_by=["split"])
+            return sampling.covered_holdout(dev, p, seed, "test", "train")
+        inner = self.ws.table("model_splits", build, partition_by=["split"])
+        return inner.unionByName(self.holdout.where(F.col("split") == "validation").select(*inner.columns))
 
     def split(self, name: str) -> DataFrame:
         source = self.holdout if name == "dev" else self.splits
