@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -29,6 +31,18 @@ class Memo(dict):
         return value
 
 
+def kept_by_worker(key: tuple, make: Callable):
+    """``make()``, or what an earlier task of this Python worker made for the same key.
+
+    Tasks get their own copy of the library's code, so the value lives in a module of its
+    own. Only the latest key's value is kept.
+    """
+    kept = vars(sys.modules.setdefault("rateline_worker_cache", types.ModuleType("rateline_worker_cache")))
+    if kept.get("key") != key:
+        kept.update(key=key, value=make())
+    return kept["value"]
+
+
 def map_texts(docs: DataFrame, schema: str, start: Callable[[], Callable], keep: str = "doc_id") -> DataFrame:
     """Run a function over every text, in Arrow batches.
 

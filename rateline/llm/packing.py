@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rateline.llm.common import to_arrow
+from rateline.llm.common import kept_by_worker, to_arrow
 
-SENTENCE_CUT, INNER_CUT = 16, 64
+SENTENCE_CUT, INNER_CUT = 4, 12
 #: Tokens that are packed together; only the last sequence of each such run is left short.
 RUN_TOKENS = 2_000_000
 #: In long sentences every so many tokens can be cut.
-INNER_STEP = 128
+INNER_STEP = 32
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -56,15 +56,21 @@ def choose_cuts(points: np.ndarray, penalties: np.ndarray, most: int) -> np.ndar
     return points[cuts[::-1]]
 
 
+def merged(*places: np.ndarray) -> np.ndarray:
+    """All distinct places in order."""
+    rows = np.sort(np.concatenate(places))
+    return rows[np.diff(rows, prepend=-1) > 0]
+
+
 def cut_points(ends: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places where the stream may be cut, with the penalty of each.
 
     ``ends`` are the documents' ends, ``sentences`` those of their sentences.
     """
-    known = np.union1d(np.union1d(ends, sentences), [0])
+    known = merged(np.zeros(1, int), ends, sentences)
     gaps = np.diff(known)
     inner = [np.arange(known[i] + INNER_STEP, known[i + 1], INNER_STEP) for i in np.flatnonzero(gaps > INNER_STEP)]
-    points = np.union1d(known, np.concatenate([*inner, known]))
+    points = merged(known, *inner)
     penalties = np.full(len(points), INNER_CUT)
     penalties[np.searchsorted(points, sentences)] = SENTENCE_CUT
     penalties[np.searchsorted(points, ends)] = 0
@@ -78,32 +84,43 @@ class WordEncoder:
     words in a row. New words are encoded many at a time, with a special token between them.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 400_000):
+    def __init__(self, tokenizer: str, limit: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         added = json.loads(tokenizer)["added_tokens"]
         self.mark, self.mark_id = added[-1]["content"], added[-1]["id"]
         self.specials = [a["content"].encode() for a in added]
         self.limit, self.known = limit, {}
         texts = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(texts.values()) + 1, bool)
+        self.ends_word[[i for t, i in texts.items() if t.endswith("</w>")]] = True
         self.ends_sentence = np.zeros(max(texts.values()) + 1, bool)
         self.ends_sentence[[i for t, i in texts.items() if t.removesuffix("</w>")[-1:] in {".", "!", "?"}]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The little-endian 32-bit ids of each text."""
-        words = [t.split() for t in texts]
+        """The little-endian 32-bit ids of each text. The tokenizer ignores case, but not in its special tokens."""
+        special = any(s in t for t in texts for s in self.specials)
+        words = [(t if special else t.lower()).split() for t in texts]
         new = set().union(*words)
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
         new = list(new.difference(self.known))
-        odd = [w for w in new if len(w) > 64 or any(s in w for s in self.specials)]
-        plain = list(set(new).difference(odd)) if odd else new
+        odd = [w for w in new if len(w) > 64 or special and any(s in w for s in self.specials)]
         own = {w: self._ids(w.decode(errors="replace")).tobytes() for w in odd}
-        for i in range(0, len(plain), 1000):
-            some = plain[i:i + 1000]
-            ids = self._ids(self.mark.join(w.decode(errors="replace") for w in some))
-            marks = np.flatnonzero(ids == self.mark_id)
-            for w, a, b in zip(some, [0, *(marks + 1)], [*marks, len(ids)], strict=True):
-                own[w] = ids[a:b].tobytes()
+        texts = {w: w.decode(errors="replace") for w in set(new).difference(odd)}
+        letters = [w for w, text in texts.items() if text.isalpha()]
+        mixed = [w for w, text in texts.items() if not text.isalpha()]
+        for some, between in ((letters, " "), (mixed, self.mark)):
+            for i in range(0, len(some), 1000):
+                part = some[i:i + 1000]
+                ids = self._ids(between.join(map(texts.__getitem__, part)))
+                if between == " ":  # a word of letters is one run of pieces, and its last piece says so
+                    ends = np.flatnonzero(self.ends_word[ids]) + 1
+                    starts = [0, *ends[:-1]]
+                else:
+                    marks = np.flatnonzero(ids == self.mark_id)
+                    starts, ends = [0, *(marks + 1)], [*marks, len(ids)]
+                stream = ids.tobytes()
+                own.update((w, stream[4 * a:4 * b]) for w, a, b in zip(part, starts, ends, strict=True))
         self.known.update(own)
         out = [b"".join(map(self.known.__getitem__, w)) for w in words]
         for w in odd:
@@ -127,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = kept_by_worker(("encoded words", tokenizer), lambda: WordEncoder(tokenizer))
         sequence = TaskContext.get().partitionId() << 32
         names, streams, size = [], [], 0
         for batch in batches:
@@ -156,7 +173,7 @@ def _pack(names: list, streams: list[bytes], ends_sentence: np.ndarray, most: in
     stream = b"".join(streams)
     stops = np.flatnonzero(ends_sentence[np.frombuffer(stream, "<u4")]) + 1
     cuts = choose_cuts(*cut_points(ends, stops), most)
-    edges = np.union1d(cuts, ends)
+    edges = merged(cuts, ends)
     first, last = edges[:-1], edges[1:]
     doc = np.searchsorted(ends, first, side="right")
     row = np.searchsorted(cuts, first, side="right") - 1

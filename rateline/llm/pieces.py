@@ -17,7 +17,7 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
-from rateline.llm.common import Memo, map_texts
+from rateline.llm.common import Memo, kept_by_worker, map_texts
 
 SPACE = "▁"
 LETTER, STOP = "[A-Za-z\u00c0-\u024f]", '.,;:!?%$&*#|"'
@@ -169,14 +169,17 @@ def encoded_digests(docs: DataFrame, model: bytes) -> DataFrame:
     keep a row. ``model`` is a model file's content.
     """
 
-    def start():
+    def describer() -> Memo:
         pieces = PieceModel(model)
 
         def describe(part: str) -> tuple[int, str, str]:
             ids = pieces.encode_part(part)
             return len(ids), ",".join(map(str, ids)), pieces.join(ids)
 
-        memo = Memo(describe)
+        return Memo(describe)
+
+    def start():
+        memo = kept_by_worker(("encoded parts", model), describer)
 
         def work(texts: list[bytes]) -> list[list]:
             counts, ids, decoded = [], [], []

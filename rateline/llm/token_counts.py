@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateline.llm.common import Memo, map_texts
+from rateline.llm.common import Memo, kept_by_worker, map_texts
 from rateline.llm.pieces import SPACE, parts
 
 
@@ -40,10 +40,13 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_counts(encoder))
 
-    def start():
+    def counter() -> Memo:
         encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        return Memo(lambda part: part_tokens(encoder, part))
+
+    def start():
         table = frequent.value
-        memo = Memo(lambda part: part_tokens(encoder, part))
+        memo = kept_by_worker(("counted parts", model), counter)
 
         def work(texts: list[bytes]) -> list[list]:
             counts = []
