@@ -28,8 +28,9 @@ STANDARD_GENRES = [
 ]
 NO_GENRES = "(no genres listed)"
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# \z is the very end; $ would also match before a last line break.
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _BLANKS = " \t"
 
 

@@ -16,14 +16,17 @@ from rateline.operators import cleaning, effects, profiling, relational, samplin
 from rateline.sources import archives
 from rateline.plans.analysis import SPLITS, Analysis
 from rateline.plans.output import present
+from rateline.plans.workspace import fingerprint
 from rateline.session import materialize
 
 _ANALYSES: dict = {}
 
 
 def analysis(spark: SparkSession, data_dir: str) -> Analysis:
-    """The analysis of ``data_dir``, shared by jobs of the same session."""
-    key = (spark.sparkContext.applicationId, spark.sparkContext.getCheckpointDir(), data_dir.rstrip("/"))
+    """The analysis of ``data_dir``, shared by jobs of the same session until its files change."""
+    folder = data_dir.rstrip("/")
+    files = fingerprint(spark, [f"{folder}/ratings.parquet", f"{folder}/movies.parquet"], {})
+    key = (spark.sparkContext.applicationId, spark.sparkContext.getCheckpointDir(), folder, files)
     if key not in _ANALYSES:
         _ANALYSES[key] = Analysis(spark, data_dir)
     return _ANALYSES[key]

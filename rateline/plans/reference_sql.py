@@ -624,7 +624,7 @@ LOAD_ARCHIVE_MOVIES = f"""WITH {_MOVIE_LINES},
 winners AS (
   SELECT movieId, title, genres, archive AS source FROM (
     SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY archive DESC, line_no DESC) AS rn
-    FROM mr WHERE reason IS NULL) WHERE rn = 1
+    FROM mr WHERE movieId > 0 AND trim(title, ' ' || chr(9)) <> '') WHERE rn = 1
 )
 SELECT movieId, title, genres, NULL::VARCHAR AS source FROM movies WHERE movieId NOT IN (SELECT movieId FROM winners)
 UNION ALL

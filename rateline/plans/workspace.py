@@ -6,7 +6,7 @@ back instead of recomputed, so a job that stopped half way resumes where it was,
 the written tables cut the lineage that chained stages would otherwise grow.
 The default folder name is derived from the input files (names, sizes, modification
 times), the job parameters and the library's source, so changed inputs or code never
-reuse stale tables. Nothing is ever deleted except a run's own staging copy.
+reuse stale tables. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -15,12 +15,16 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rateline.session import checkpoint_dir
 
+SCHEMA_FILE = "_schema.json"
+
 
 class Workspace:
     def __init__(self, spark: SparkSession, root: str):
@@ -39,27 +43,49 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        fs, p = _fs(self.spark, self.path(name) + "/_SUCCESS")
-        return bool(fs.exists(p))
+    def complete(self, name: str) -> tuple[str, StructType] | None:
+        """Folder and schema of the stage's complete copy, or None."""
+        fs, stage = _fs(self.spark, self.path(name))
+        if fs.exists(stage):
+            for copy in sorted(s.getPath().toString() for s in fs.listStatus(stage)):
+                _, schema = _fs(self.spark, f"{copy}/{SCHEMA_FILE}")
+                if fs.exists(schema):
+                    text = _read(self.spark, fs, schema)
+                    if text.endswith("}"):
+                        return copy, StructType.fromJson(json.loads(text))
+        return None
 
     def table(self, name: str, build: Callable[[], DataFrame],
               partition_by: list[str] | None = None) -> DataFrame:
-        """Read stage ``name``, building and writing it first when it is not complete."""
-        target = self.path(name)
-        if not self.exists(name):
-            staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-            writer = build().write.mode("errorifexists")
+        """Read stage ``name``, building and writing it first when it is not complete.
+
+        Each run writes to a folder of its own and nothing is renamed. The small schema
+        file comes last and marks the copy as complete, so a stop at any point, or two
+        runs at once, leave either a whole copy or none. It also lets a table without
+        rows be read.
+        """
+        found = self.complete(name)
+        if not found:
+            df, copy = build(), f"{self.path(name)}/copy-{uuid.uuid4().hex}"
+            writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(staging)
-            fs, src = _fs(self.spark, staging)
-            _, dst = _fs(self.spark, target)
-            fs.mkdirs(dst.getParent())
-            if not fs.rename(src, dst):
-                # Another run finished the same stage first; keep its table, drop our copy.
-                fs.delete(src, True)
-        return self.spark.read.parquet(target)
+            writer.parquet(copy)
+            fs, schema = _fs(self.spark, f"{copy}/{SCHEMA_FILE}")
+            out = fs.create(schema, False)
+            out.write(bytearray(df.schema.json().encode()))
+            out.close()
+            found = self.complete(name)
+        copy, schema = found
+        return self.spark.read.schema(schema).parquet(copy)
+
+
+def _read(spark: SparkSession, fs, path) -> str:
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,6 +94,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+@lru_cache
 def code_version() -> str:
     """Digest of this library's source, so tables written by other code are never reused."""
     digest = hashlib.sha1()

@@ -20,7 +20,7 @@ README_MEMBER = "data/README.txt"
 LINE_KEY = ["archive", "line_no"]
 
 # The README sentence that declares a drop's record counts.
-DECLARED_COUNTS = r"^This drop holds ([0-9]+) rating records and ([0-9]+) movie records\.$"
+DECLARED_COUNTS = r"^This drop holds ([0-9]+) rating records and ([0-9]+) movie records\.\z"
 
 
 def member_lines(lines: DataFrame, member: str = RATINGS_MEMBER) -> DataFrame:
@@ -152,8 +152,12 @@ def load_archive_ratings(lines: DataFrame) -> DataFrame:
 
 
 def archive_movie_winners(lines: DataFrame) -> DataFrame:
-    """Per movieId, the valid movies line of the greatest archive, then line_no."""
-    valid = _movie_lines_with_reason(lines).where(F.col("reason").isNull())
+    """Per movieId, the valid movies line of the greatest archive, then line_no.
+
+    A line needs only a positive id and a title: one without genres still names its movie.
+    """
+    titled = C.trim_chars("title") != F.lit("")
+    valid = _movie_lines_with_reason(lines).where((F.col("movieId") > 0) & titled)
     latest = F.max(F.struct("archive", "line_no", "title", "genres")).alias("latest")
     return (valid.groupBy("movieId").agg(latest)
             .select("movieId", "latest.title", "latest.genres", F.col("latest.archive").alias("source")))
