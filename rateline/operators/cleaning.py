@@ -192,3 +192,9 @@ def orphan_ratings(current: DataFrame, movies: DataFrame) -> DataFrame:
                  F.count_distinct("userId").alias("n_users"),
                  F.min("timestamp").alias("first_timestamp"),
                  F.max("timestamp").alias("last_timestamp")))
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per (userId, movieId) of ratings without load times: the greatest timestamp, then rating, wins."""
+    latest = F.max(F.struct("timestamp", "rating")).alias("latest")
+    return ratings.groupBy("userId", "movieId").agg(latest).select("userId", "movieId", "latest.rating", "latest.timestamp")

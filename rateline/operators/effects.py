@@ -200,33 +200,91 @@ def prefix_scores(model: BiasModel, df: DataFrame, target: str = "rating", slot:
 
 def score_table(model: BiasModel, df: DataFrame, prefix_slot: int | None = None,
                 sweep_slots: Sequence[int] | None = None, target: str = "rating") -> DataFrame:
-    """One scoring pass over ``df`` giving rows (kind, step, lam, rmse, n_unscored, n).
+    """One scoring pass over ``df``: rows (kind, step, lam, rmse, rmse_zero, n_unscored, n).
 
     kind 'prefix': the mean alone and each added effect (steps 1 to 1 + effects) at
     slot ``prefix_slot``; kind 'sweep': the full model at each of ``sweep_slots``.
+    In ``rmse_zero`` the effect of an unseen key counts as 0; ``rmse`` is the same, but
+    null when any row has such a key (``n_unscored`` of them do).
     """
     joined = attach_effects(df, model.effects, model.tables)
     names = [e.name for e in model.effects]
-    mu = _double(model.mu)
     specs = []
     if prefix_slot is not None:
-        for k in range(len(names) + 1):
-            specs.append(("prefix", k + 1, None, f"({mu} + {_effects_sql(names[:k], prefix_slot)})"))
-    for s in sweep_slots or []:
-        specs.append(("sweep", None, model.lams[s], f"({mu} + {_effects_sql(names, s)})"))
+        specs += [("prefix", k + 1, None, names[:k], prefix_slot) for k in range(len(names) + 1)]
+    specs += [("sweep", None, model.lams[s], names, s) for s in sweep_slots or []]
     aggs = [F.count(F.lit(1)).alias("n")]
-    for i, (_, _, _, pred) in enumerate(specs):
-        err = f"({pred} - `{target}`)"
-        aggs += [F.expr(f"sum({err} * {err}) AS _sse{i}"), F.expr(f"count({pred}) AS _c{i}")]
+    for i, (_, _, _, used, slot) in enumerate(specs):
+        err = f"({_double(model.mu)} + {_effects_sql(used, slot, unseen='zero')} - `{target}`)"
+        aggs += [F.expr(f"sum({err} * {err}) AS _sse{i}"), F.expr(f"count({_effects_sql(used, slot)}) AS _c{i}")]
     one = joined.agg(*aggs)
-    rows = [F.struct(F.lit(kind).alias("kind"), F.lit(step).cast("int").alias("step"),
-                     F.lit(lam).cast("double").alias("lam"),
-                     F.when(F.col(f"_c{i}") == F.col("n"), F.sqrt(F.col(f"_sse{i}") / F.col("n"))).alias("rmse"),
-                     (F.col("n") - F.col(f"_c{i}")).alias("n_unscored"), F.col("n").alias("n"))
-            for i, (kind, step, lam, _) in enumerate(specs)]
+    rows = []
+    for i, (kind, step, lam, _, _) in enumerate(specs):
+        rmse = F.sqrt(F.col(f"_sse{i}") / F.col("n"))
+        rows.append(F.struct(F.lit(kind).alias("kind"), F.lit(step).cast("int").alias("step"),
+                             F.lit(lam).cast("double").alias("lam"),
+                             F.when(F.col(f"_c{i}") == F.col("n"), rmse).alias("rmse"), rmse.alias("rmse_zero"),
+                             (F.col("n") - F.col(f"_c{i}")).alias("n_unscored"), F.col("n").alias("n")))
     return one.select(F.inline(F.array(*rows)))
 
 
+def score_rows(model: BiasModel, df: DataFrame) -> DataFrame:
+    """Add a one-slot model's ``pred``, ``n_unseen`` and ``pred_zero`` to each row.
+
+    ``n_unseen`` counts the row's keys that the model has no effect for. They leave ``pred``
+    null and count as 0 in ``pred_zero``.
+    """
+    names = ["_b_" + e.name for e in model.effects]
+    joined = attach_effects(df, model.effects, model.tables)
+    unseen = " + ".join(f"int({name} IS NULL)" for name in names)
+    zero = f"{_double(model.mu)} + {_effects_sql([e.name for e in model.effects], 0, unseen='zero')}"
+    scored = joined.withColumns({"n_unseen": F.expr(unseen), "pred_zero": F.expr(zero)})
+    return scored.withColumn("pred", F.when(F.col("n_unseen") == 0, F.col("pred_zero"))).drop(*names)
+
+
+@dataclass
+class StepScore:
+    """Error on the held-out rows once an effect is added. ``n_new`` of them have a key that this
+    effect has not seen, ``n_unseen`` one that any effect so far has not."""
+
+    effect: str
+    lam: float
+    rmse: float | None
+    n_new: int
+    n_unseen: int
+
+
+def fit_stepwise(rows: DataFrame, fitted: Column, effects: Sequence[Effect], grids: Sequence[Sequence[float]],
+                 target: str = "rating") -> list[StepScore]:
+    """Fit effects one after another, each with the lambda that serves the held-out rows best.
+
+    The mean and all effects are learnt from the rows where ``fitted`` holds. ``grids`` has
+    one list of lambdas per effect, of which the one with the least error on the other
+    rows is kept (the first on ties, and when there are no other rows). The effect of an
+    unseen key counts as 0.
+    """
+    rows = rows.select(fitted.alias("_fitted"), F.col(target).cast("double").alias("_left"),
+                       F.lit(False).alias("_unseen"), *dict.fromkeys(e.key for e in effects))
+    mu = rows.where("_fitted").agg(F.avg("_left")).first()[0]
+    rows = rows.withColumn("_left", F.expr(f"_left - {_double(mu)}"))
+    scores = []
+    for e, lams in zip(effects, grids, strict=True):
+        total = "_sum / n" if e.shrink == "mean" else "_sum"
+        slots = ", ".join(f"{total} / (n + {_double(lam)})" for lam in lams)
+        sums = rows.where("_fitted").groupBy(e.key).agg(F.count(F.lit(1)).alias("n"), F.sum("_left").alias("_sum"))
+        table = _materialize(e.name, sums.select(e.key, F.expr(f"array({slots}) AS _b")))
+        rows = join_null_safe(rows, table, [e.key], "left")
+        left = [f"(_left - coalesce(_b[{s}], 0.0D))" for s in range(len(lams))]
+        errors = rows.where("NOT _fitted").agg(
+            F.count_if(F.col("_b").isNull()), F.count_if(F.col("_b").isNull() | F.col("_unseen")),
+            *(F.expr(f"sqrt(avg({x} * {x}))") for x in left)).first()
+        new, unseen, *rmses = errors
+        slot = min(range(len(lams)), key=lambda s: (rmses[s], s)) if rmses[0] is not None else 0
+        scores.append(StepScore(e.name, float(lams[slot]), rmses[slot], new, unseen))
+        rows = rows.withColumns({"_left": F.expr(left[slot]), "_unseen": F.col("_unseen") | F.col("_b").isNull()}).drop("_b")
+    return scores
+
+
 @dataclass
 class NestedFit:
     """Two models fitted in one pass per effect: an inner model on the rows flagged

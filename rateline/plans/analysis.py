@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from rateline.operators import cleaning, effects, relational, sampling
 from rateline.operators.effects import BiasModel
 from rateline.plans.workspace import Workspace
+from rateline.sources import archives
 from rateline.sources.tables import Tables
 
 HOLDOUT = (0.1, 1)
@@ -46,6 +47,7 @@ class Analysis:
         params = {"holdout": holdout, "inner": inner, "lambdas": self.lambdas}
         self.ws = workspace or Workspace.for_inputs(
             spark, [self.tables.ratings_path, self.tables.movies_path], params)
+        self.error = "rmse"  # the score that the best lambda has least of
 
     # Ingest ---------------------------------------------------------------------
     def ratings(self) -> DataFrame:
@@ -172,7 +174,8 @@ class Analysis:
     @property
     def prefix_scores(self) -> DataFrame:
         """Test RMSE of the mean alone and of each added effect (steps 1 to 6)."""
-        return self.test_scores.where(F.col("kind") == "prefix").select("step", "rmse", "n_unscored", "n")
+        return self.test_scores.where(F.col("kind") == "prefix").select(
+            "step", "rmse", "rmse_zero", "n_unscored", "n")
 
     def regularized(self, lams: list[float], on: str = "train") -> BiasModel:
         digest = hashlib.sha1(repr([float(v) for v in lams]).encode()).hexdigest()[:8]
@@ -182,26 +185,55 @@ class Analysis:
     @property
     def sweep(self) -> DataFrame:
         """(lam, rmse, n_unscored, n) of the regularized model on test for each lambda."""
-        return self.test_scores.where(F.col("kind") == "sweep").select("lam", "rmse", "n_unscored", "n")
+        return self.test_scores.where(F.col("kind") == "sweep").select(
+            "lam", "rmse", "rmse_zero", "n_unscored", "n")
 
     @cached_property
     def best(self) -> tuple[float, float] | None:
-        row = (self.sweep.where(F.col("rmse").isNotNull())
-               .orderBy("rmse", "lam").limit(1).first())
-        return None if row is None else (row["lam"], row["rmse"])
+        row = (self.sweep.where(F.col(self.error).isNotNull())
+               .orderBy(self.error, "lam").limit(1).first())
+        return None if row is None else (row["lam"], row[self.error])
+
+    def fitted_on_dev(self, lam: float) -> BiasModel:
+        """The regularized model fitted on all of dev at one lambda."""
+        if self.nested is not None and lam in self.lambdas:
+            return self.nested.outer(self.lambdas.index(lam))
+        return self.regularized([lam], on="dev")
 
     @cached_property
     def final_model(self) -> BiasModel | None:
         """The regularized model fitted on all of dev at the best lambda."""
-        if self.best is None:
-            return None
-        if self.nested is not None:
-            return self.nested.outer(self.lambdas.index(self.best[0]))
-        return self.regularized([self.best[0]], on="dev")
+        return None if self.best is None else self.fitted_on_dev(self.best[0])
 
     @cached_property
     def final_scores(self) -> DataFrame | None:
-        """(lam, rmse, n_unscored, n) of the final model on validation."""
+        """(lam, rmse, rmse_zero, n_unscored, n) of the final model on validation."""
         if self.final_model is None:
             return None
-        return self.ws.table("final_scores", lambda: effects.sweep_scores(self.final_model, self.validation))
+        return self.ws.table("final_scores", lambda: effects.score_table(
+            self.final_model, self.validation, sweep_slots=[0]).drop("kind", "step"))
+
+
+class DeliveredAnalysis(Analysis):
+    """The same analysis of delivered text alone: ratings and movies both come from archive lines.
+
+    Deliveries hold ratings of movies that they do not list, and few ratings of some keys, so the
+    best lambda is the one with the least error when the effects of unseen keys count as 0.
+    """
+
+    def __init__(self, spark: SparkSession, lines: DataFrame, workspace: Workspace, **params):
+        super().__init__(spark, workspace.root, workspace, **params)
+        self.lines = lines
+        self.error = "rmse_zero"
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        """Lines that yield no valid row, with the reason."""
+        return self.ws.table("archive_quarantine", lambda: archives.archive_quarantine(self.lines))
+
+    @cached_property
+    def current(self) -> DataFrame:
+        return self.ws.table("current_ratings", lambda: cleaning.latest_ratings(archives.load_archive_ratings(self.lines)))
+
+    def movies(self) -> DataFrame:
+        return self.ws.table("archive_movies", lambda: archives.archive_movie_winners(self.lines))

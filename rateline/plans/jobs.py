@@ -16,6 +16,7 @@ from rateline.operators import cleaning, effects, profiling, relational, samplin
 from rateline.sources import archives
 from rateline.plans.analysis import SPLITS, Analysis
 from rateline.plans.output import present
+from rateline.plans.published import publish_model
 from rateline.plans.workspace import fingerprint
 from rateline.session import materialize
 
@@ -480,7 +481,7 @@ def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(a.final_scores.select("lam", "rmse", "n_unscored", F.col("n").alias("n_validation")))
 
 
-_METHODS = ["model_mean", "model_movie", "model_user", "model_genre", "model_week", "model_release"]
+METHODS = ["model_mean", "model_movie", "model_user", "model_genre", "model_week", "model_release"]
 
 
 def rmse_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,7 +490,7 @@ def rmse_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _leaderboard(spark: SparkSession, a: Analysis) -> DataFrame:
-    names = spark.createDataFrame([(i + 1, m) for i, m in enumerate(_METHODS)], "step int, method string")
+    names = spark.createDataFrame([(i + 1, m) for i, m in enumerate(METHODS)], "step int, method string")
     prefix = (names.join(a.prefix_scores, "step", "left")
               .select("step", "method", F.lit(None).cast("double").alias("lam"), "rmse", "n_unscored"))
     best = a.best
@@ -503,30 +504,12 @@ def _leaderboard(spark: SparkSession, a: Analysis) -> DataFrame:
     return prefix.unionByName(step7)
 
 
-def _final_model_tables(a: Analysis) -> DataFrame | None:
-    model = a.final_model
-    if model is None:
-        return None
-    parts = []
-    for e, t in zip(model.effects, model.tables):
-        if e.key == "date":
-            key = F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds(F.col(e.key)) / 86400).cast("int")),
-                                "yyyy-MM-dd")
-        else:
-            key = F.col(e.key).cast("string")
-        parts.append(t.select(F.lit(e.name).alias("effect"), key.alias("key"), "n", F.col("b")[0].alias("b")))
-    return relational.union_rows(*parts)
-
-
 def effect_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five regularized effects of the final model, keys as text."""
     a = analysis(spark, data_dir)
     if a.final_model is None:
         return spark.createDataFrame([], "effect string, key string, n bigint, b double")
-    model = a.final_model
-    a.ws.table("final_model_params", lambda: spark.createDataFrame(
-        [(float(model.mu), int(model.n), float(model.lams[0]))], "mu double, n bigint, lam double"))
-    return present(a.ws.table("effect_tables", lambda: _final_model_tables(a)))
+    return present(publish_model(a.ws, a.final_model))
 
 
 def _scored_validation(a: Analysis) -> DataFrame:

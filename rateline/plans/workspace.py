@@ -64,8 +64,7 @@ class Workspace:
         runs at once, leave either a whole copy or none. It also lets a table without
         rows be read.
         """
-        found = self.complete(name)
-        if not found:
+        if not self.complete(name):
             df, copy = build(), f"{self.path(name)}/copy-{uuid.uuid4().hex}"
             writer = df.write.mode("errorifexists")
             if partition_by:
@@ -75,7 +74,13 @@ class Workspace:
             out = fs.create(schema, False)
             out.write(bytearray(df.schema.json().encode()))
             out.close()
-            found = self.complete(name)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """The complete table of stage ``name``; an error if there is none."""
+        found = self.complete(name)
+        if not found:
+            raise FileNotFoundError(f"no complete table in {self.path(name)}")
         copy, schema = found
         return self.spark.read.schema(schema).parquet(copy)
 
