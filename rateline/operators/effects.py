@@ -109,32 +109,7 @@ def fit(train: DataFrame, effects: Sequence[Effect], lams: Sequence[float] = (0.
     ``overrides`` maps a slot to ``{effect name: shrink}`` for slots whose shrink rule
     differs from the effect's own, so differently regularized variants share one pass.
     """
-    overrides = overrides or {}
-    store = store or _materialize
-    lams = [float(v) for v in lams]
-    effects = list(effects)
-    stats = train.agg(F.avg(target).alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    mu, n = stats["mu"], stats["n"]
-    keys = list(dict.fromkeys(e.key for e in effects))
-    base = train.select(target, *keys)
-    tables: list[DataFrame] = []
-    for i, e in enumerate(effects):
-        joined = attach_effects(base, effects[:i], tables)
-        prior = [p.name for p in effects[:i]]
-        # Without earlier effects the residual is the same in every slot: sum it once.
-        distinct = range(len(lams)) if prior else range(min(1, len(lams)))
-        sums = [F.expr(f"sum(`{target}` - {_double(mu)} - {_effects_sql(prior, s)}) AS _s{s}")
-                for s in distinct]
-        grouped = joined.groupBy(e.key).agg(F.count(F.lit(1)).alias("n"), *sums)
-        slots = []
-        for s, lam in enumerate(lams):
-            total = f"_s{s if prior else 0}"
-            if overrides.get(s, {}).get(e.name, e.shrink) == "mean":
-                total = f"({total} / n)"
-            slots.append(f"{total} / (n + {_double(lam)})")
-        table = grouped.select(e.key, "n", F.expr(f"array({', '.join(slots)}) AS b"))
-        tables.append(store(e.name, table))
-    return BiasModel(mu, n, lams, effects, tables)
+    return fit_nested(train, F.lit(True), effects, lams, [], target, store, overrides).inner()
 
 
 def predictions(model: BiasModel, df: DataFrame, upto: int | None = None,
@@ -320,77 +295,73 @@ def _attach_nested(df: DataFrame, effects: Sequence[Effect], tables: Sequence[Da
     return out
 
 
+#: The first so many effects are fitted from the rows, the later ones from sums of what those leave.
+FROM_ROWS = 2
+
+
 def fit_nested(rows: DataFrame, inner: Column, effects: Sequence[Effect], inner_lams: Sequence[float],
                outer_lams: Sequence[float], target: str = "rating",
                store: Callable[[str, DataFrame], DataFrame] | None = None,
                inner_overrides: dict[int, dict[str, str]] | None = None) -> NestedFit:
-    """Fit the inner model (rows where ``inner`` holds) and the outer model (all rows)
-    together: the same arithmetic as two calls of :func:`fit`, in half the passes.
+    """Fit the inner model (rows where ``inner`` holds) and the outer model (all rows) together.
 
-    A tuning fit on train and the final refit on development (train plus test) read
-    development once per effect instead of train and then development again.
+    The rows are read three times, however many effects there are: for the first effect,
+    for the second, and to sum what both leave over the keys of the later effects. With
+    movie and user first, the large user table is joined once, and the later effects come
+    from a table with a row per genre combination, week and release year.
     """
     inner_overrides = inner_overrides or {}
     store = store or _materialize
     inner_lams = [float(v) for v in inner_lams]
     outer_lams = [float(v) for v in outer_lams]
     effects = list(effects)
-    keys = list(dict.fromkeys(e.key for e in effects))
-    base = rows.select(target, *keys, inner.alias("_in"))
-    tables: list[DataFrame] = []
-    stats = None
+    base = rows.select(target, *dict.fromkeys(e.key for e in effects), inner.alias("_in"))
     if not effects:
-        stats = base.agg(F.avg(F.when(F.col("_in"), F.col(target))).alias("mu_in"),
-                         F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"),
-                         F.avg(target).alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    for i, e in enumerate(effects):
-        prior = [p.name for p in effects[:i]]
-        if not prior:
-            # The first effect's plain sums also give both means, so no pass of its own
-            # computes them; its residual sums follow as sum(r) - n * mu.
-            grouped = store(f"{e.name}_sums", base.groupBy(e.key).agg(
-                F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"),
-                F.sum(F.when(F.col("_in"), F.col(target))).alias("_si"), F.sum(target).alias("_so")))
-            stats = grouped.agg(F.expr("try_divide(sum(_si), sum(n_in))").alias("mu_in"),
-                                F.coalesce(F.sum("n_in"), F.lit(0)).alias("n_in"),
-                                F.expr("try_divide(sum(_so), sum(n))").alias("mu"),
-                                F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-            mu_in, mu = _double(stats["mu_in"]), _double(stats["mu"])
-
-            def inner_total(s: int) -> str:
-                return f"(_si - n_in * {mu_in})"
-
-            def outer_total(s: int) -> str:
-                return f"(_so - n * {mu})"
-        else:
-            joined = _attach_nested(base, effects[:i], tables)
-            sums = [F.expr(f"sum(CASE WHEN _in THEN `{target}` - {mu_in} - {_effects_sql(prior, s, '_bi_')} END)"
-                           f" AS _si{s}") for s in range(len(inner_lams))]
-            sums += [F.expr(f"sum(`{target}` - {mu} - {_effects_sql(prior, s, '_b_')}) AS _so{s}")
-                     for s in range(len(outer_lams))]
-            grouped = joined.groupBy(e.key).agg(F.count(F.lit(1)).alias("n"),
-                                                F.count(F.when(F.col("_in"), F.lit(1))).alias("n_in"), *sums)
-
-            def inner_total(s: int) -> str:
-                return f"_si{s}"
-
-            def outer_total(s: int) -> str:
-                return f"_so{s}"
-        b_in = []
+        stats = base.agg(F.avg(F.when(F.col("_in"), F.col(target))), F.count_if("_in"), F.avg(target),
+                         F.count(F.lit(1))).first()
+        return NestedFit(*stats, inner_lams, outer_lams, effects, [])
+
+    # The first effect's plain sums also give both means; its residual sums follow as sum(r) - n * mu.
+    first = effects[0]
+    sums = store(f"{first.name}_sums", base.groupBy(first.key).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("_in").alias("n_in"),
+        F.sum(F.when(F.col("_in"), F.col(target))).alias("_si"), F.sum(target).alias("_so")))
+    stats = sums.agg(F.expr("try_divide(sum(_si), sum(n_in))"), F.coalesce(F.sum("n_in"), F.lit(0)),
+                     F.expr("try_divide(sum(_so), sum(n))"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    mu_in, mu = _double(stats[0]), _double(stats[2])
+
+    def table(e: Effect, grouped: DataFrame, inner_total: Callable[[int], str], outer_total: Callable[[int], str]) -> DataFrame:
+        """The effect of each key from its residual sums, a slot per lambda."""
+        b_in, b = [], []
         for s, lam in enumerate(inner_lams):
-            total = inner_total(s)
-            if inner_overrides.get(s, {}).get(e.name, e.shrink) == "mean":
-                total = f"({total} / n_in)"
-            b_in.append(f"CASE WHEN n_in > 0 THEN {total} / (n_in + {_double(lam)}) END")
-        b = []
+            mean = " / n_in" if inner_overrides.get(s, {}).get(e.name, e.shrink) == "mean" else ""
+            b_in.append(f"CASE WHEN n_in > 0 THEN {inner_total(s)}{mean} / (n_in + {_double(lam)}) END")
         for s, lam in enumerate(outer_lams):
-            total = outer_total(s)
-            if e.shrink == "mean":
-                total = f"({total} / n)"
-            b.append(f"{total} / (n + {_double(lam)})")
-        table = grouped.select(e.key, "n", "n_in", F.expr(f"array({', '.join(b_in)}) AS b_in"),
-                               F.expr(f"array({', '.join(b)}) AS b"))
-        tables.append(store(e.name, table))
-    return NestedFit(stats["mu_in"], stats["n_in"], stats["mu"], stats["n"], inner_lams, outer_lams,
-                     effects, tables)
-
+            b.append(f"{outer_total(s)}{' / n' if e.shrink == 'mean' else ''} / (n + {_double(lam)})")
+        slots = [F.expr(f"CAST(array({', '.join(x)}) AS array<double>) AS {name}") for name, x in (("b_in", b_in), ("b", b))]
+        return store(e.name, grouped.select(e.key, "n", "n_in", *slots))
+
+    def left_by(keys: Sequence[str]) -> DataFrame:
+        """Counts and residual sums of the rows by some keys, less the effects fitted so far."""
+        fitted = effects[:len(tables)]
+        names = [e.name for e in fitted]
+        inner_sums = [F.expr(f"sum(CASE WHEN _in THEN `{target}` - {mu_in} - {_effects_sql(names, s, '_bi_')} END) AS _si{s}")
+                      for s in range(len(inner_lams))]
+        outer_sums = [F.expr(f"sum(`{target}` - {mu} - {_effects_sql(names, s)}) AS _so{s}") for s in range(len(outer_lams))]
+        return _attach_nested(base, fitted, tables).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("_in").alias("n_in"), *inner_sums, *outer_sums)
+
+    tables = [table(first, sums, lambda s: f"(_si - n_in * {mu_in})", lambda s: f"(_so - n * {mu})")]
+    for e in effects[1:FROM_ROWS]:
+        tables.append(table(e, left_by([e.key]), "_si{}".format, "_so{}".format))
+    later = effects[FROM_ROWS:]
+    if later:
+        left = store("residual_sums", left_by(list(dict.fromkeys(e.key for e in later))))
+    for i, e in enumerate(later):
+        names = [x.name for x in later[:i]]
+        inner_sums = [F.expr(f"sum(_si{s} - n_in * {_effects_sql(names, s, '_bi_')}) AS _si{s}") for s in range(len(inner_lams))]
+        outer_sums = [F.expr(f"sum(_so{s} - n * {_effects_sql(names, s)}) AS _so{s}") for s in range(len(outer_lams))]
+        grouped = _attach_nested(left, later[:i], tables[FROM_ROWS:]).groupBy(e.key).agg(
+            F.sum("n").alias("n"), F.sum("n_in").alias("n_in"), *inner_sums, *outer_sums)
+        tables.append(table(e, grouped, "_si{}".format, "_so{}".format))
+    return NestedFit(*stats, inner_lams, outer_lams, effects, tables)

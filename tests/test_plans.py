@@ -2,6 +2,7 @@
 
 from rateline.operators import effects
 from rateline.plans import jobs
+from rateline.session import materialize
 
 
 def _plan(df):
@@ -23,6 +24,18 @@ def test_fit_plans_stay_small(spark, sf001):
     assert "PythonUDF" not in plan
 
 
+def test_fitting_joins_the_user_effects_once(spark, sf001):
+    stages = {}
+
+    def store(name, df):
+        stages[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(df, name)
+
+    effects.fit(jobs.analysis(spark, sf001).train, effects.REGULARIZED_EFFECTS, [0.0, 2.0], store=store)
+    assert [name for name, plan in stages.items() if "_bi_user" in plan] == ["residual_sums"]
+    assert [name for name, plan in stages.items() if "rating#" in plan] == ["movie_sums", "user", "residual_sums"]
+
+
 def _same_score(a, b):
     # An RMSE is null when some rows could not be scored; both paths must agree on that.
     return (a is None and b is None) or (a is not None and b is not None and abs(a - b) < 1e-9)
