@@ -97,9 +97,8 @@ def rating_revisions(clean: DataFrame) -> DataFrame:
                            (-F.col("rating")).alias("neg_rating"), F.col("rating"))).alias("first")
     last = F.max(F.struct("timestamp", "loaded_at", "rating")).alias("last")
     return (clean.groupBy(*PAIR)
-            .agg(first, last, F.count(F.lit(1)).alias("versions"),
-                 F.count_distinct("timestamp").alias("n_times"))
-            .where(F.col("n_times") >= 2)
+            .agg(first, last, F.count(F.lit(1)).alias("versions"))
+            .where("first.timestamp < last.timestamp")
             .select(*PAIR, "versions",
                     F.col("first.timestamp").alias("first_timestamp"),
                     F.col("first.rating").alias("first_rating"),
@@ -112,14 +111,19 @@ def late_arrivals(clean: DataFrame, lag_days: float = 3, partitions: int | None
     """Valid rows that arrived more than ``lag_days`` after they were given.
 
     ``superseded`` tells whether a newer rating of the same pair (greater timestamp)
-    had already arrived (smaller loaded_at). That is a running maximum of timestamp in
-    arrival order per pair, computed by :func:`max_before_in_arrival_order` without
-    putting a hot pair in a single task.
+    had already arrived (smaller loaded_at). Only pairs with a late row and ratings of
+    different times can have such rows. For them it is a running maximum of timestamp in
+    arrival order, computed by :func:`max_before_in_arrival_order` without putting a hot
+    pair in a single task; all other rows are only filtered.
     """
     rows = clean.select(*RATING_COLUMNS)
-    with_prior = max_before_in_arrival_order(rows, partitions)
     late = C.later_than("loaded_at", "timestamp", lag_days * 86400)
-    return (with_prior.where(late)
+    revised = rows.groupBy(*PAIR).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.bool_or(late).alias("late"))
+    revised = materialize(revised.where("late and first < last").select(*PAIR), "revised_pairs")
+    ordered = max_before_in_arrival_order(rows.join(revised, PAIR, "left_semi"), partitions)
+    others = rows.where(late).join(revised, PAIR, "left_anti").withColumn("prior_max_timestamp", F.lit(None).cast("long"))
+    return (ordered.where(late).unionByName(others)
             .select(*RATING_COLUMNS,
                     C.whole_seconds_between("loaded_at", "timestamp").alias("delay_s"),
                     F.coalesce(F.col("prior_max_timestamp") > F.col("timestamp"), F.lit(False))

@@ -1,11 +1,10 @@
 """Exact order statistics without sorting a whole column in one task.
 
 The k-th smallest value is found by narrowing a value interval: each round counts the
-rows of the current interval in ``buckets`` equal-width sub-ranges (one grouped
-aggregate, with partial aggregation), keeps the sub-range holding rank k, and stops as
-soon as it holds one distinct value or few enough rows to sort. Only the bounded
-bucket counts reach the driver. Columns with few distinct values, such as star
-ratings, finish after one round.
+rows of the current interval in ``BUCKETS`` equal-width sub-ranges (one grouped
+aggregate, with partial aggregation) and keeps the sub-range holding rank k, until it
+holds one distinct value or few enough rows to number them. All groups and ranks share
+each round. Only the bounded bucket counts reach the driver.
 """
 
 from __future__ import annotations
@@ -13,114 +12,61 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
 SORT_LIMIT = 50_000
-MAX_ROUNDS = 16
-FEW_VALUES = 10_000
 
 
 @dataclass
-class _Target:
+class _Interval:
+    """Where some order statistics of a group lie: ``count`` of its rows, after ``below`` smaller ones."""
+
     group: object
-    rank: int
     lo: float
     hi: float
     below: int
     count: int
-    value: float | None = None
-    done: bool = False
-
-
-def _group_filter(group_col: str | None, group) -> Column:
-    if group_col is None:
-        return F.lit(True)
-    if group is None:
-        return F.col("_g").isNull()
-    return F.col("_g") == F.lit(group)
-
-
-def kth_values(df: DataFrame, value: str | Column, ranks: dict, group: str | Column | None = None,
-               buckets: int = BUCKETS, sort_limit: int = SORT_LIMIT) -> dict:
-    """Exact 0-based order statistics of non-null ``value`` per group.
-
-    ``ranks`` maps a group value (``None`` key when ungrouped) to the ranks wanted.
-    Returns ``{(group, rank): value}``; ranks outside the group's size give ``None``.
-    """
-    vcol = F.col(value) if isinstance(value, str) else value
-    group_col = None
-    cols = [vcol.cast("double").alias("_x")]
-    if group is not None:
-        group_col = "_g"
-        cols.append((F.col(group) if isinstance(group, str) else group).alias("_g"))
-    x = df.select(*cols).where(F.col("_x").isNotNull())
-    if group_col is None:
-        stats = x.agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"))
-        by_group = {None: stats.first()}
-    else:
-        stats = x.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"),
-                                    F.max("_x").alias("hi"))
-        wanted = list(ranks)
-        by_group = {r["_g"]: r for r in stats.where(F.col("_g").isin(wanted)).collect()}
-
-    targets: list[_Target] = []
-    result: dict = {}
-    for g, rs in ranks.items():
-        row = by_group.get(g)
-        for k in rs:
-            if row is None or row["n"] is None or k < 0 or k >= row["n"]:
-                result[(g, k)] = None
-                continue
-            targets.append(_Target(g, k, row["lo"], row["hi"], 0, row["n"]))
-
-    for round_no in range(MAX_ROUNDS + 1):
-        for t in targets:
-            if not t.done and t.lo == t.hi:
-                t.value, t.done = t.lo, True
-        pending = [t for t in targets if not t.done]
-        if not pending:
-            break
-        small = [t for t in pending if round_no == MAX_ROUNDS or (round_no > 0 and t.count <= sort_limit)]
-        for t in small:
-            member = _group_filter(group_col, t.group) & F.col("_x").between(t.lo, t.hi)
-            t.value = x.where(member).orderBy("_x").offset(t.rank - t.below).limit(1).first()["_x"]
-            t.done = True
-        pending = [t for t in pending if not t.done]
-        if not pending:
-            break
-        intervals: dict = {}
-        for t in pending:
-            intervals.setdefault((t.group, t.lo, t.hi), []).append(t)
-        keys = list(intervals)
-        iid = None
-        bucket = None
-        for i, (g, lo, hi) in enumerate(keys):
-            member = _group_filter(group_col, g) & F.col("_x").between(lo, hi)
-            b = F.least(F.lit(buckets - 1),
-                        F.floor((F.col("_x") - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets))).cast("int")
-            iid = (F.when(member, F.lit(i)) if iid is None else iid.when(member, F.lit(i)))
-            bucket = (F.when(member, b) if bucket is None else bucket.when(member, b))
-        counted = (x.select(iid.alias("_i"), bucket.alias("_b"), "_x").where(F.col("_i").isNotNull())
-                   .groupBy("_i", "_b")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"))
-                   .collect())
-        per_interval: dict = {}
-        for r in counted:
-            per_interval.setdefault(r["_i"], []).append(r)
-        for i, key in enumerate(keys):
-            rows = sorted(per_interval.get(i, []), key=lambda r: r["_b"])
-            for t in intervals[key]:
-                cum = t.below
-                for r in rows:
-                    if t.rank < cum + r["n"]:
-                        t.lo, t.hi, t.below, t.count = r["lo"], r["hi"], cum, r["n"]
-                        break
-                    cum += r["n"]
-    for t in targets:
-        result[(t.group, t.rank)] = t.value
-    return result
+    ranks: set[int]
+
+
+def _tagged(x: DataFrame, intervals: list[_Interval]) -> DataFrame:
+    """The rows within the (disjoint) intervals, with the index ``_i`` of theirs."""
+    tag = F.lit(None).cast("int")
+    for i, t in enumerate(intervals):
+        tag = F.when(F.col("_g").eqNullSafe(F.lit(t.group)) & F.col("_x").between(t.lo, t.hi), i).otherwise(tag)
+    return x.withColumn("_i", tag).where("_i is not null")
+
+
+def _numbered(x: DataFrame, intervals: list[_Interval]) -> dict:
+    """The wanted values of small intervals, by (group, rank)."""
+    wanted = F.lit(False)
+    for i, t in enumerate(intervals):
+        wanted = wanted | (F.col("_i") == i) & F.col("_rank").isin([k - t.below for k in t.ranks])
+    rank = F.row_number().over(Window.partitionBy("_i").orderBy("_x")) - 1
+    rows = _tagged(x, intervals).withColumn("_rank", rank).where(wanted).collect()
+    return {(r["_g"], r["_rank"] + intervals[r["_i"]].below): r["_x"] for r in rows}
+
+
+def _narrowed(x: DataFrame, intervals: list[_Interval]) -> list[_Interval]:
+    """For each interval the sub-ranges that hold its ranks."""
+    bucket = F.lit(None).cast("int")
+    for i, t in enumerate(intervals):
+        scale = 1.0 if math.isfinite(t.hi - t.lo) else 0.25
+        part = (F.col("_x") * scale - t.lo * scale) / (t.hi * scale - t.lo * scale)
+        bucket = F.when(F.col("_i") == i, F.least(F.floor(part * BUCKETS), F.lit(BUCKETS - 1)).cast("int")).otherwise(bucket)
+    counts = _tagged(x, intervals).groupBy("_i", bucket.alias("_b")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).collect()
+    below = [t.below for t in intervals]
+    out = []
+    for r in sorted(counts, key=lambda r: (r["_i"], r["_b"])):
+        t, start = intervals[r["_i"]], below[r["_i"]]
+        below[r["_i"]] += r["n"]
+        ranks = {k for k in t.ranks if start <= k < start + r["n"]}
+        if ranks:
+            out.append(_Interval(t.group, r["lo"], r["hi"], start, r["n"], ranks))
+    return out
 
 
 def quantile_ranks(n: int, q: float) -> tuple[int, int, float]:
@@ -153,65 +99,40 @@ def quantiles_from_counts(counts: list[tuple[float, int]], qs: list[float]) -> d
     return out
 
 
-def value_counts_if_few(df: DataFrame, value: str | Column, group: str | Column | None = None,
-                        limit: int = FEW_VALUES) -> dict | None:
-    """``{group: [(value, count), ...]}`` when there are at most ``limit`` distinct
-    (group, value) pairs, else None. Only that bounded table reaches the driver."""
-    vcol = F.col(value) if isinstance(value, str) else value
-    gcol = F.lit(None) if group is None else (F.col(group) if isinstance(group, str) else group)
-    rows = (df.where(vcol.isNotNull()).groupBy(gcol.alias("_g"), vcol.cast("double").alias("_v"))
-            .count().limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
+def value_counts(df: DataFrame, value: str, group: str | None = None) -> dict:
+    """``{group: [(value, count), ...]}`` of a column with few distinct values, such as star ratings.
+
+    The counts are gathered on the driver; use :func:`exact_quantiles` for other columns."""
+    keys = [F.lit(None).alias("_g") if group is None else F.col(group).alias("_g"), F.col(value).cast("double").alias("_v")]
     out: dict = {}
-    for r in rows:
+    for r in df.where(F.col(value).isNotNull()).groupBy(*keys).count().collect():
         out.setdefault(r["_g"], []).append((r["_v"], r["count"]))
     return out
 
 
 def exact_quantiles(df: DataFrame, value: str | Column, qs: list[float],
-                    group: str | Column | None = None, groups: list | None = None,
-                    few_values: bool = False) -> dict:
+                    group: str | Column | None = None, groups: list | None = None) -> dict:
     """Linearly interpolated quantiles, ``{(group, q): value}`` (group ``None`` when ungrouped).
 
-    With ``few_values`` the column is first counted per distinct value; when that table
-    is small the quantiles come straight from it in one pass.
-    """
+    Null and NaN values are left out. ``groups`` names groups that get a null when they
+    have no values; there should be few groups."""
     vcol = F.col(value) if isinstance(value, str) else value
-    if few_values:
-        counts = value_counts_if_few(df, vcol, group)
-        if counts is not None:
-            out = {}
-            for g in set(counts) | set(groups or []) | ({None} if group is None else set()):
-                for q, v in quantiles_from_counts(counts.get(g, []), qs).items():
-                    out[(g, q)] = v
-            return out
-    if group is None:
-        sizes = {None: df.where(vcol.isNotNull()).count()}
-    else:
-        gcol = F.col(group) if isinstance(group, str) else group
-        rows = df.where(vcol.isNotNull()).groupBy(gcol.alias("_g")).count().collect()
-        sizes = {r["_g"]: r["count"] for r in rows}
-        for g in groups or []:
-            sizes.setdefault(g, 0)
-    ranks: dict = {}
-    plan: dict = {}
-    for g, n in sizes.items():
-        if n == 0:
-            for q in qs:
-                plan[(g, q)] = None
-            continue
+    gcol = F.lit(None).cast("string") if group is None else F.col(group) if isinstance(group, str) else group
+    x = df.select(vcol.cast("double").alias("_x"), gcol.alias("_g")).where("_x is not null and not isnan(_x)")
+    sizes = x.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), F.min("_x").alias("lo"), F.max("_x").alias("hi")).collect()
+    open_ = [_Interval(r["_g"], r["lo"], r["hi"], 0, r["n"], {k for q in qs for k in quantile_ranks(r["n"], q)[:2]})
+             for r in sizes]
+    values: dict = {}
+    while open_:
+        values.update({(t.group, k): t.lo for t in open_ if t.lo == t.hi for k in t.ranks})
+        small = [t for t in open_ if t.lo < t.hi and t.count <= SORT_LIMIT]
+        large = [t for t in open_ if t.lo < t.hi and t.count > SORT_LIMIT]
+        values.update(_numbered(x, small) if small else {})
+        open_ = _narrowed(x, large) if large else []
+    out = {(g, q): None for g in groups or ([None] if group is None else []) for q in qs}
+    for r in sizes:
         for q in qs:
-            lo, hi, w = quantile_ranks(n, q)
-            ranks.setdefault(g, set()).update({lo, hi})
-            plan[(g, q)] = (lo, hi, w)
-    values = kth_values(df, vcol, {g: sorted(r) for g, r in ranks.items()}, group) if ranks else {}
-    out = {}
-    for (g, q), spec in plan.items():
-        if spec is None:
-            out[(g, q)] = None
-            continue
-        lo, hi, w = spec
-        a, b = values[(g, lo)], values[(g, hi)]
-        out[(g, q)] = a if lo == hi else a + (b - a) * w
+            lo, hi, w = quantile_ranks(r["n"], q)
+            a, b = values[r["_g"], lo], values[r["_g"], hi]
+            out[r["_g"], q] = a if lo == hi else a + (b - a) * w
     return out

@@ -20,24 +20,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateline.operators.ordering import exact_quantiles, quantiles_from_counts, value_counts_if_few
+from rateline.operators.ordering import quantiles_from_counts, value_counts
 from rateline.operators.relational import keep_known
-from rateline.session import materialize
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 PREFIX_STEP = 3
 EXACT_LIMIT = 200_000
 
 
-def quartile_breaks(df: DataFrame, target: str = "rating") -> list[float]:
-    """Distinct interpolated 0, 25, 50, 75 and 100% quantiles of ``target``."""
-    qs = exact_quantiles(df, target, QUARTILES)
-    values = [qs[(None, q)] for q in QUARTILES]
-    if any(v is None for v in values):
-        return []
-    return sorted(set(values))
-
-
 def stratum_column(target: str, breaks: list[float]) -> Column:
     """Number of interior breaks strictly below the target value."""
     interior = breaks[1:-1]
@@ -66,28 +56,18 @@ def stratified_sample(df: DataFrame, target: str = "rating", p: float = 0.1, see
                       key: list[str] = ("userId", "movieId")) -> DataFrame:
     """Add ``stratum`` and ``in_sample`` to every row of ``df``.
 
-    ``df`` is scanned once for the value counts; the rows with their stratum and digest
-    are then checkpointed, and the digest-prefix counts, the ranking of the boundary
-    buckets and the flag all read that copy, so each digest is computed once.
+    ``target`` has few distinct values. ``df`` should be a stored table: it is scanned for
+    the value counts and then for each round of digest counts, which read only the key and
+    the target. Digests are computed again in each scan, which costs less than a copy of the table.
     """
     key = list(key)
-    counts = value_counts_if_few(df, target)
-    if counts is not None:
-        pairs = counts.get(None, [])
-        qs = quantiles_from_counts(pairs, QUARTILES)
-        breaks = sorted(set(qs.values())) if pairs else []
-        sizes: dict = {}
-        for v, n in pairs:
-            st = _stratum_of(v, breaks)
-            sizes[st] = sizes.get(st, 0) + n
-    else:
-        breaks = quartile_breaks(df, target)
-        strata = df.select(stratum_column(target, breaks).alias("stratum"))
-        sizes = {r["stratum"]: r["count"] for r in strata.groupBy("stratum").count().collect()}
-    flagged = df.withColumn("stratum", stratum_column(target, breaks)).withColumn(
-        "_digest", digest_column(seed, key))
-    # The digest is the costly part; compute it once and cut the lineage here.
-    flagged = materialize(flagged, "sample_digests")
+    pairs = value_counts(df, target).get(None, [])
+    breaks = sorted(set(quantiles_from_counts(pairs, QUARTILES).values())) if pairs else []
+    sizes: dict = {}
+    for v, n in pairs:
+        st = _stratum_of(v, breaks)
+        sizes[st] = sizes.get(st, 0) + n
+    flagged = df.withColumn("stratum", stratum_column(target, breaks)).withColumn("_digest", digest_column(seed, key))
     quotas = {st: quota(n, p) for st, n in sizes.items()}
     thresholds = _thresholds(flagged, key, quotas, sizes)
     types = [flagged.schema["_digest"].dataType] + [flagged.schema[k].dataType for k in key]
@@ -176,7 +156,8 @@ def covered_holdout(df: DataFrame, p: float, seed: int, held: str, kept: str,
     ``cover`` keys occurs among the unsampled rows; all other rows are kept.
 
     The test runs once against the unsampled rows alone, so no row is lost and every
-    held-out key also occurs among the kept rows.
+    held-out key also occurs among the kept rows. The sample's own columns, stratum and
+    in_sample, stay.
     """
     flagged = stratified_sample(df, target, p, seed, key)
     rest = flagged.where(~F.col("in_sample"))
@@ -191,7 +172,7 @@ def covered_holdout(df: DataFrame, p: float, seed: int, held: str, kept: str,
     labelled_sampled = (known.withColumn("split", F.when(all_known, F.lit(held)).otherwise(F.lit(kept)))
                         .drop(*[f"_known_{c}" for c in cover]))
     labelled_rest = rest.withColumn("split", F.lit(kept))
-    return labelled_rest.unionByName(labelled_sampled).drop("stratum", "in_sample")
+    return labelled_rest.unionByName(labelled_sampled)
 
 
 def semi_join_known(sampled: DataFrame, rest: DataFrame, cover: list[str] = ("movieId", "userId")) -> DataFrame:

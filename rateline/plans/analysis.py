@@ -60,7 +60,8 @@ class Analysis:
     def triaged(self) -> DataFrame:
         """Distinct raw rows with their copies and validation reason: one pass over raw
         ratings serves both the clean table and the quarantine."""
-        return self.ws.table("triaged_ratings", lambda: cleaning.triage_ratings(self.ratings()))
+        return self.ws.table("triaged_ratings", lambda: cleaning.triage_ratings(self.ratings()),
+                             partition_by=["valid"])
 
     @property
     def clean(self) -> DataFrame:
@@ -84,7 +85,7 @@ class Analysis:
     # Splits -----------------------------------------------------------------------
     @cached_property
     def holdout(self) -> DataFrame:
-        """model_input with ``split`` 'dev' or 'validation'."""
+        """model_input with ``split`` 'dev' or 'validation', and the sample that it comes from."""
         p, seed = self.holdout_params
         return self.ws.table("holdout_split", lambda: sampling.covered_holdout(
             self.model_input, p, seed, "validation", "dev"), partition_by=["split"])
@@ -98,8 +99,8 @@ class Analysis:
         p, seed = self.inner_params
 
         def build():
-            dev = self.holdout.where(F.col("split") == "dev").drop("split")
-            return sampling.covered_holdout(dev, p, seed, "test", "train")
+            dev = self.split("dev")
+            return sampling.covered_holdout(dev, p, seed, "test", "train").drop("stratum", "in_sample")
         inner = self.ws.table("model_splits", build, partition_by=["split"])
         return inner.unionByName(self.holdout.where(F.col("split") == "validation").select(*inner.columns))
 

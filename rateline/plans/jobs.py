@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from rateline.functions import columns as C
 from rateline.operators import cleaning, effects, profiling, relational, sampling
+from rateline.operators.ordering import quantiles_from_counts, value_counts
 from rateline.sources import archives
 from rateline.plans.analysis import SPLITS, Analysis
 from rateline.plans.output import present
 from rateline.plans.published import publish_model
 from rateline.plans.workspace import fingerprint
-from rateline.session import materialize
 
 _ANALYSES: dict = {}
 
@@ -116,27 +116,20 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Splits --------------------------------------------------------------------------------
 
-def stratified_sample(spark: SparkSession, data_dir: str, p: float = 0.1, seed: int = 1) -> DataFrame:
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact-size sample per rating quartile stratum, ordered by a seeded digest."""
-    flagged = sampling.stratified_sample(analysis(spark, data_dir).model_input, "rating", p, seed)
-    return flagged.select("userId", "movieId", "stratum", "in_sample")
-
-
-def _partitioned(a: Analysis) -> DataFrame:
-    p, seed = a.holdout_params
-    flagged = sampling.stratified_sample(a.model_input, "rating", p, seed)
-    return flagged.withColumn("part", F.when(F.col("in_sample"), F.lit("sampled")).otherwise(F.lit("rest")))
+    return analysis(spark, data_dir).holdout.select("userId", "movieId", "stratum", "in_sample")
 
 
 def select_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row labelled 'sampled' or 'rest' by the hold-out sample."""
-    return _partitioned(analysis(spark, data_dir)).select("userId", "movieId", "rating", "part")
+    part = F.when(F.col("in_sample"), "sampled").otherwise("rest").alias("part")
+    return analysis(spark, data_dir).holdout.select("userId", "movieId", "rating", part)
 
 
 def _semi_anti(a: Analysis):
-    parts = materialize(_partitioned(a), "sample_parts")
-    sampled = parts.where(F.col("part") == "sampled").select(*relational.MODEL_COLUMNS)
-    rest = parts.where(F.col("part") == "rest").select(*relational.MODEL_COLUMNS)
+    sampled = a.holdout.where("in_sample").select(*relational.MODEL_COLUMNS)
+    rest = a.holdout.where("not in_sample").select(*relational.MODEL_COLUMNS)
     kept = sampling.semi_join_known(sampled, rest)
     dropped = relational.anti_join_rows(sampled, kept)
     return rest, kept, dropped
@@ -296,29 +289,18 @@ def _profile(spark: SparkSession, a: Analysis) -> DataFrame:
                 F.min("released").alias("first_released"), F.max("released").alias("last_released"))
             .join(_distinct_per_split(s, "userId", "n_users"), "split", "left")
             .join(_distinct_per_split(s, "movieId", "n_movies"), "split", "left"))
-    from rateline.operators.ordering import exact_quantiles, quantiles_from_counts, value_counts_if_few
-    counts = value_counts_if_few(s, "rating", group="split")
-    if counts is not None:
-        # Few distinct ratings: the median and the commonest rating come from one count table.
-        merged: dict = {}
-        for part in ("train", "test"):
-            for v, n in counts.get(part, []):
-                merged[v] = merged.get(v, 0) + n
-        counts["dev"] = list(merged.items())
-        rows = []
-        for g in labels:
-            pairs = counts.get(g, [])
-            top_rating = max(pairs, key=lambda vn: (vn[1], vn[0]))[0] if pairs else None
-            rows.append((g, quantiles_from_counts(pairs, [0.5])[0.5], top_rating))
-        medians = spark.createDataFrame(rows, "split string, median_rating double, top_rating double")
-    else:
-        labelled = s.unionByName(s.where(F.col("split").isin("train", "test")).withColumn("split", F.lit("dev")))
-        top = (labelled.groupBy("split", "rating").count()
-               .groupBy("split").agg(F.max(F.struct("count", "rating")).alias("_top"))
-               .select("split", F.col("_top.rating").alias("top_rating")))
-        med = exact_quantiles(labelled, "rating", [0.5], group="split", groups=labels)
-        medians = (spark.createDataFrame([(g, med.get((g, 0.5))) for g in labels], "split string, median_rating double")
-                   .join(top, "split", "left"))
+    # The median and the commonest rating come from one table of counts; dev is train plus test.
+    counts = value_counts(s, "rating", group="split")
+    merged: dict = {}
+    for v, n in counts.get("train", []) + counts.get("test", []):
+        merged[v] = merged.get(v, 0) + n
+    counts["dev"] = list(merged.items())
+    rows = []
+    for g in labels:
+        pairs = counts.get(g, [])
+        top_rating = max(pairs, key=lambda vn: (vn[1], vn[0]))[0] if pairs else None
+        rows.append((g, quantiles_from_counts(pairs, [0.5])[0.5], top_rating))
+    medians = spark.createDataFrame(rows, "split string, median_rating double, top_rating double")
     names = spark.createDataFrame([(x,) for x in labels], "split string")
     return (names.join(base, "split", "left").join(medians, "split", "left")
             .select("split", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["n_rows", "n_users", "n_movies"]],
