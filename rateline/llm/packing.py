@@ -10,6 +10,7 @@ constant time.
 from __future__ import annotations
 
 import json
+import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -77,6 +78,14 @@ def cut_points(ends: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.
     return points, penalties
 
 
+def is_one_run(word: str) -> bool:
+    """Whether a word stays one run of letters when the tokenizer composes and lower-cases it.
+
+    Some letters do not: a dotted capital I, for one, becomes a letter and a mark.
+    """
+    return unicodedata.is_normalized("NFC", word) and word.isalpha() and word.lower().isalpha()
+
+
 class WordEncoder:
     """Token ids of white-space separated words, kept in a bounded cache.
 
@@ -98,17 +107,17 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The little-endian 32-bit ids of each text. The tokenizer ignores case, but not in its special tokens."""
-        special = any(s in t for t in texts for s in self.specials)
+        special = any(s in t.lower() for t in texts for s in self.specials)
         words = [(t if special else t.lower()).split() for t in texts]
         new = set().union(*words)
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
         new = list(new.difference(self.known))
-        odd = [w for w in new if len(w) > 64 or special and any(s in w for s in self.specials)]
+        odd = [w for w in new if len(w) > 64 or special and any(s in w.lower() for s in self.specials)]
         own = {w: self._ids(w.decode(errors="replace")).tobytes() for w in odd}
         texts = {w: w.decode(errors="replace") for w in set(new).difference(odd)}
-        letters = [w for w, text in texts.items() if text.isalpha()]
-        mixed = [w for w, text in texts.items() if not text.isalpha()]
+        letters = [w for w, text in texts.items() if is_one_run(text)]
+        mixed = list(texts.keys() - set(letters))
         for some, between in ((letters, " "), (mixed, self.mark)):
             for i in range(0, len(some), 1000):
                 part = some[i:i + 1000]

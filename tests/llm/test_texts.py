@@ -121,6 +121,16 @@ def test_packing_places_every_id_once(docs, none):
     assert packing.pack_documents(none, text).count() == 0
 
 
+def test_words_are_encoded_like_whole_texts():
+    text = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    library = Tokenizer.from_str(text)
+    # Made-up lines: letters that composing or lower-casing splits, and special tokens in the wrong case.
+    for line in ("from İstanbul to Ankara", "\u0958\u0932\u092e and \u0915\u093c", "cafe\u0301 ΣΑΣ ǅ", "a <|ENDOFTEXT|> b<|EndOfText|>",
+                 "A <|endoftext|> B <|ENDOFTEXT|>"):
+        ids = packing.WordEncoder(text).encode([line.encode(), b"plain words"])[0]
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(line, add_special_tokens=False).ids
+
+
 def test_cuts_are_the_cheapest():
     pick = np.random.default_rng(4)
     for _ in range(50):
