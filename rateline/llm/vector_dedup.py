@@ -1,6 +1,7 @@
 """Near-duplicate vectors, found by range search on a pruned neighbour graph.
 
-Vectors are dealt to overlapping clusters, cut into blocks of bounded size. In each block
+Equal vectors count as one with a weight. Vectors are dealt to overlapping clusters, cut
+into blocks of bounded size; so are the queries of a cluster. In each block
 every vector is joined to close ones, robustly pruned: a neighbour is left out when one
 already kept is much nearer to it. The lists that a vector got in different blocks are
 united. The search starts at medoids, walks greedily toward the query, and then widens
@@ -22,6 +23,8 @@ from rateline.session import materialize
 #: Vectors that the cluster centres are fitted on, at most.
 SAMPLE = 20_000
 BLOCK = 2000
+#: Queries that are compared with a block in one task: their cosines take 64 MB.
+QUERIES = 4000
 #: A vector joins every cluster whose centre is this close to being its nearest, by cosine.
 OVERLAP = 0.2
 DEGREE, CANDIDATES, SLACK = 12, 48, 1.2
@@ -117,6 +120,29 @@ def range_search(queries: np.ndarray, vectors: np.ndarray, lists: list[np.ndarra
         walk *= 2
 
 
+def fold_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` (vec_id, vector) with copy_of, the least vec_id of an equal vector, and copies, how many are equal."""
+    prints = [F.xxhash64("vector").alias("print"), F.xxhash64(F.lit(1), "vector").alias("other_print")]
+    rows = materialize(rows.select("vec_id", "vector", *prints), "unit-vectors")
+    same = rows.groupBy("print", "other_print").agg(F.min("vec_id").alias("copy_of"), F.count("*").alias("copies"))
+    return materialize(rows.join(same, ["print", "other_print"]).drop("print", "other_print"), "folded-vectors")
+
+
+def pair_blocks(dealt: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries by (cluster, block, query_block), so that each query meets all its home cluster's vectors once.
+
+    ``dealt`` has vec_id, cluster, block, blocks and home. The first result keeps all its columns.
+    """
+    parts = dealt.groupBy("cluster").agg(
+        F.greatest(F.ceil(F.count_if("home") / QUERIES), F.lit(1)).cast("int").alias("query_blocks"))
+    dealt = dealt.join(F.broadcast(parts), "cluster")
+    known = dealt.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
+    asking = dealt.where("home").withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.col("query_blocks")).cast("int"))
+    asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asking = asking.select("cluster", "block", "query_block", "vec_id", "vector")
+    return known, asking.toDF(*asking.columns)
+
+
 def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     """Link all vectors whose cosine is ``least`` or more, and name each linked set.
 
@@ -127,8 +153,9 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     """
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     rows = clean_vectors(table).where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    rows = materialize(rows.withColumn("norm", norm).select(
-        "vec_id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector")), "unit-vectors")
+    members = fold_copies(rows.withColumn("norm", norm).select(
+        "vec_id", F.transform("vector", lambda x: x / F.col("norm")).alias("vector")))
+    rows = members.where("vec_id = copy_of").select("vec_id", "vector", "copies")
     own = table.select(F.col("vec_id").cast("long").alias("vec_id"))
     count = rows.count()
     if not count:
@@ -143,9 +170,9 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
             row, cluster = np.nonzero(near >= near.max(axis=1, keepdims=True) - OVERLAP)
             yield batch.iloc[row].assign(cluster=cluster, home=cluster == near.argmax(axis=1)[row])
 
-    dealt = materialize(rows.mapInPandas(deal, "vec_id long, vector array<double>, cluster int, home boolean"), "clusters")
+    dealt = materialize(rows.mapInPandas(deal, "vec_id long, vector array<double>, copies long, cluster int, home boolean"), "clusters")
     blocks = dealt.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = dealt.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    dealt = dealt.join(F.broadcast(blocks), "cluster").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     graph = dealt.groupBy("cluster", "block").applyInPandas(
         lambda block: block_graph(block, least), "vec_id long, near array<long>")
     graph = materialize(graph.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
@@ -157,7 +184,7 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
         place = pd.Series(np.arange(len(ids)), ids)
         lists = [place.reindex(x if x is not None else []).dropna().to_numpy(int) for x in block["near"]]
         linked = range_search(np.stack(queries["vector"].to_list()), np.stack(block["vector"].to_list()), lists, least)
-        counts = (linked & (asking[:, None] != ids)).sum(axis=1)
+        counts = (linked & (asking[:, None] != ids)) @ block["copies"].to_numpy()
         rows, roots = asking.copy(), ids.copy()
         while True:  # the least id that links lead to, on either side
             rows = np.minimum(rows, np.where(linked, roots, rows[:, None]).min(axis=1))
@@ -169,15 +196,17 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
         return pd.DataFrame({"vec_id": np.r_[asking, ids[hung]], "n": np.r_[counts, np.zeros(hung.sum(), int)],
                              "root": np.r_[rows, roots[hung]]})
 
-    asking = dealt.where("home").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asking = asking.select("cluster", "block", "vec_id", "vector").toDF("cluster", "block", "vec_id", "vector")
-    known = dealt.join(graph, "vec_id", "left").select("cluster", "block", "vec_id", "vector", "near")
-    found = known.groupBy("cluster", "block").cogroup(asking.groupBy("cluster", "block")).applyInPandas(
-        search, "vec_id long, n long, root long")
+    keys = ["cluster", "block", "query_block"]
+    known, asking = pair_blocks(dealt)
+    known = known.join(graph, "vec_id", "left").select(*keys, "vec_id", "vector", "copies", "near")
+    found = known.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(search, "vec_id long, n long, root long")
     found = materialize(found, "vector-links")
     sets = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    named = own.join(counts, "vec_id", "left").join(sets.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-    name = F.coalesce("component", "vec_id")
-    return named.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), name.alias("component_id"),
-                        F.coalesce(name == F.col("vec_id"), F.lit(True)).alias("kept"))
+    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
+    sets = materialize(counts.join(sets.withColumnRenamed("node", "vec_id"), "vec_id", "left"), "vector-sets")
+    named = own.join(members.select("vec_id", "copy_of", "copies"), "vec_id", "left")
+    named = named.withColumn("copy_of", F.coalesce("copy_of", "vec_id")).join(
+        sets.withColumnRenamed("vec_id", "copy_of"), "copy_of", "left")
+    name = F.coalesce("component", "copy_of")
+    return named.select("vec_id", F.coalesce(F.col("n") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
+                        name.alias("component_id"), F.coalesce(name == F.col("vec_id"), F.lit(True)).alias("kept"))

@@ -55,6 +55,21 @@ def test_vector_links_are_those_of_brute_force(vectors):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_a_task_of_the_vector_search_is_bounded(vectors, spark, monkeypatch):
+    base, table = vectors
+    folded = vector_dedup.fold_copies(table.where("vec_id < 300").select("vec_id", F.col("embedding").alias("vector")))
+    assert {(r.copy_of, r.copies) for r in folded.where("vec_id between 200 and 229").collect()} == {(200, 30)}
+    assert folded.where("vec_id = copy_of").count() == 271
+    monkeypatch.setattr(vector_dedup, "QUERIES", 50)
+    blocks = F.pmod(F.xxhash64("vec_id"), F.lit(3)).cast("int").alias("block")
+    dealt = folded.select("vec_id", "vector", F.lit(0).alias("cluster"), blocks, F.lit(3).alias("blocks"), F.lit(True).alias("home"))
+    known, asking = vector_dedup.pair_blocks(dealt)
+    keys = ["cluster", "block", "query_block"]
+    assert max(r["count"] for r in asking.groupBy(*keys).count().collect()) < 2 * 50
+    met = known.select(*keys, "vec_id").join(asking.select(*keys, F.col("vec_id").alias("query")), keys)
+    assert met.count() == met.select("vec_id", "query").distinct().count() == 300 * 300
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up texts: every fourth insults someone, every fifth is noise."""
