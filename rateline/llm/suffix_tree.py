@@ -1,24 +1,25 @@
 """Score texts with a probabilistic suffix tree, next to a plain word-count score.
 
-The tree predicts a word letter by letter. Its states are contexts of up to ``DEPTH``
-preceding bytes of the word. A context becomes a state when it is common enough and its
-next-byte distribution diverges from that of its own suffix. Each byte is predicted by the
-longest state that fits, smoothed with the shorter ones. Whole words that were seen add
-their own count to what their letters predict. All words that training never saw are one
-event, as they are for the plain score, and share the chance that is left.
-
-Word counts cover the whole corpus. Common words are few by definition, so their scores
-are broadcast; the scores of rare words reach their documents by a join.
+The tree predicts a text letter by letter, its spaces and its end included. Its states are
+contexts of up to ``DEPTH`` preceding bytes, which run across words. A context becomes a
+state when it is seen often enough and its next-byte distribution diverges from that of its
+own suffix. Each byte is predicted by the longest state that fits, smoothed with the shorter
+ones, whether its word was seen or not.
+
+Contexts are counted over the whole corpus and stay in tables. The texts are dealt to
+chunks of bounded size; each chunk gets the predictions that its own texts need by a join.
+Common words are few by definition, so their counts are broadcast; those of rare words
+reach their documents by a join.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,91 +29,72 @@ from rateline.session import materialize
 DEPTH = 5
 #: Weight of the shorter context's prediction, in observations.
 PRIOR = 4.0
-#: A state needs this share of all bytes, so there are at most DEPTH / LEAST_CONTEXT states.
-LEAST_CONTEXT = 2e-5
+#: Observations that a state needs, whatever the size of the corpus.
+LEAST_COUNT = 10
 #: Divergence from the suffix's distribution, in nats over all observations, that makes a state.
 LEAST_DIVERGENCE = 10.0
-#: What each seen word's count gives to the tree's prediction from letters.
-DISCOUNT = 0.75
 #: A common word has this share of all tokens, so there are at most 1 / COMMON of them.
 COMMON = 2e-6
+#: Bytes of text in a chunk, not counting its last text.
+CHUNK = 4_000_000
 
 
-def _codes(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each depth: the context with the next byte as one number, and the word it is in; -1 where a word is too short.
+def text_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte to predict, with the ``DEPTH`` bytes before it, as one number; and where each text's numbers start.
 
-    A word is preceded by one space, where its contexts start, and ended by another.
+    The lowest byte of a number is the one to predict. Words are lower-cased (A-Z) with one
+    space between them. A line feed, which no word holds, stands before and after each text.
     """
-    text = np.frombuffer(b"".join(b" %b " % w for w in words), np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    at = np.flatnonzero(np.arange(len(text)) > starts)
-    code, room = text[at], at - starts[at]
-    for depth in range(DEPTH + 1):
-        if depth:
-            code = code | text[np.maximum(at - depth, 0)] << 8 * depth
-        yield depth, np.where(room >= depth, code | depth << 56, -1), owner[at]
-
-
-@dataclass
-class SuffixTree:
-    """States as sorted numbers: ``states`` are contexts with ``missed``, the log10 weight of what they never
-    saw, and ``codes`` are contexts with a next byte and its log10 probability ``logs``."""
-
-    states: np.ndarray
-    missed: np.ndarray
-    codes: np.ndarray
-    logs: np.ndarray
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word, its end included."""
-        levels = list(_codes(words))
-        owner = levels[0][2]
-        total, open_ = np.zeros(len(owner)), np.ones(len(owner), bool)
-        for _, codes, _ in reversed(levels):
-            rows = np.flatnonzero(open_ & (codes >= 0))
-            state, is_state = _find(self.states, codes[rows] >> 8)
-            rows, state = rows[is_state], state[is_state]
-            place, seen = _find(self.codes, codes[rows])
-            total[rows[seen]] += self.logs[place[seen]]
-            total[rows[~seen]] += self.missed[state[~seen]]
-            open_[rows[seen]] = False
-        total[open_] -= np.log10(256)
-        return np.bincount(owner, total, len(words))
-
-
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(table):
-        return np.zeros(len(values), int), np.zeros(len(values), bool)
-    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return place, table[place] == values
-
-
-def grow_tree(codes: np.ndarray, counts: np.ndarray) -> SuffixTree:
-    """The tree for counted contexts with next bytes, as ``count_contexts`` returns them."""
-    order = np.argsort(codes)
-    codes, counts = codes[order], counts[order].astype(float)
-    contexts, context = np.unique(codes >> 8, return_inverse=True)
-    totals = np.bincount(context, counts, len(contexts))
-    depth = contexts >> 48
-    shorter = contexts & ((1 << 8 * np.maximum(depth - 1, 0)) - 1) | np.maximum(depth - 1, 0) << 48
-    parent = _find(contexts, shorter)[0]
-    shares = np.empty(len(codes))
-    keep = depth == 0
-    for level in range(DEPTH + 1):
-        rows = np.flatnonzero(depth[context] == level)
-        before = np.full(len(rows), 1 / 256)
-        if level:
-            before = shares[_find(codes, shorter[context[rows]] << 8 | codes[rows] & 255)[0]]
-        total = totals[context[rows]]
-        shares[rows] = (counts[rows] + PRIOR * before) / (total + PRIOR)
-        gain = np.bincount(context[rows], counts[rows] * np.log(counts[rows] / total / before), len(contexts))
-        keep |= (depth == level) & (gain > LEAST_DIVERGENCE)
-    for level in range(DEPTH, 0, -1):
-        keep[parent[keep & (depth == level)]] = True
-    kept = keep[context]
-    return SuffixTree(contexts[keep], np.log10(PRIOR / (totals[keep] + PRIOR)), codes[kept], np.log10(shares[kept]))
+    lines = [b"\n" * DEPTH + b" ".join(t.lower().split()) + b"\n" for t in texts]
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    text = np.frombuffer(b"".join(lines), np.uint8).astype(np.int64)
+    codes = text.copy()
+    for back in range(1, DEPTH + 1):
+        codes[back:] |= text[:-back] << 8 * back
+    inside = np.ones(len(text), bool)
+    first = np.cumsum(sizes) - sizes
+    inside[(first[:, None] + np.arange(DEPTH)).ravel()] = False
+    return codes[inside], first - DEPTH * np.arange(len(lines))
+
+
+def short_predictions(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The probability of each byte (column) after each byte (row), from counted pairs."""
+    seen = np.bincount(pairs, counts, 1 << 16).reshape(256, 256)
+    alone = (seen.sum(axis=0) + PRIOR / 256) / (seen.sum() + PRIOR)
+    return (seen + PRIOR * alone) / (seen.sum(axis=1, keepdims=True) + PRIOR)
+
+
+def predict(codes: np.ndarray, counts: np.ndarray, short: np.ndarray) -> np.ndarray:
+    """The probability of each code's last byte, by the longest state that fits.
+
+    ``codes`` are distinct and hold all those that share the last two bytes of a context.
+    """
+    share = short[codes >> 8 & 255, codes & 255]
+    levels = [share]
+    contexts, states = [], []
+    for depth in range(2, DEPTH + 1):
+        keys, key = np.unique(codes & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+        n = np.bincount(key, counts, len(keys))
+        found, context = np.unique(keys >> 8, return_inverse=True)
+        total = np.bincount(context, n, len(found))
+        before = np.empty(len(keys))
+        before[key] = share
+        seen = np.flatnonzero(n)
+        gain = np.bincount(context[seen], n[seen] * np.log(n[seen] / total[context[seen]] / before[seen]), len(found))
+        share = ((n + PRIOR * before) / (total[context] + PRIOR))[key]
+        levels.append(share)
+        contexts.append(context[key])
+        states.append((total >= LEAST_COUNT) & (gain > LEAST_DIVERGENCE))
+    longer = np.zeros(len(codes), bool)
+    fits = []
+    for context, state in zip(contexts[::-1], states[::-1], strict=True):
+        state[context[longer]] = True  # the suffixes of a state are states
+        longer = state[context]
+        fits.append(longer)
+    best = levels[0]
+    for level, fit in zip(levels[1:], fits[::-1], strict=True):
+        best = np.where(fit, level, best)
+    return best
 
 
 def count_words(docs: DataFrame, training: Column) -> DataFrame:
@@ -133,36 +115,82 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_contexts(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts with a next byte, and how often the training texts hold them, for all common contexts."""
+def deal_chunks(docs: DataFrame, training: Column) -> DataFrame:
+    """doc_id, text and learn (whether it is a training text) of every row, with its number and its chunk."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            found = [[], []]
-            for _, codes, owner in _codes(words):
-                values, index = np.unique(codes, return_inverse=True)
-                found[0].append(values)
-                found[1].append(np.bincount(index, np.array(counts)[owner]).astype(np.int64))
-            return pa.RecordBatch.from_arrays(list(map(pa.array, map(np.concatenate, found))), ["code", "n"])
-
-        words, counts = [], []
+        row = chunk = TaskContext.get().partitionId() << 32
+        size = 0
         for batch in batches:
-            words += batch.column(0).to_pylist()
-            counts += batch.column(1).to_pylist()
-            if len(words) >= 100_000:
-                yield counted()
-                words, counts = [], []
-        if words:
-            yield counted()
-
-    codes = words.where("n > 0").select("word", "n").mapInArrow(run, "code long, n long").where("code >= 0")
-    codes = materialize(codes.groupBy("code").agg(F.sum("n").alias("n")), "contexts")
-    context = F.shiftright("code", 8)
-    letters = codes.where(f"code < {1 << 56}").agg(F.sum("n")).first()[0] or 0
-    common = codes.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-    common = common.where(F.col("total") >= LEAST_CONTEXT * letters).select("context")
-    found = codes.join(common, context == F.col("context")).select("code", "n").toArrow()
-    return found["code"].to_numpy(), found["n"].to_numpy()
+            chunks = []
+            for length in batch.column(1).cast(pa.binary()).to_pylist():
+                if size >= CHUNK:
+                    chunk, size = chunk + 1, 0
+                chunks.append(chunk)
+                size += len(length or b"")
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(range(row, row + len(chunks)), pa.int64()), pa.array(chunks, pa.int64())],
+                ["doc_id", "text", "learn", "row", "chunk"])
+            row += len(chunks)
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), training.alias("learn"))
+    return rows.mapInArrow(run, "doc_id long, text string, learn boolean, row long, chunk long")
+
+
+def count_codes(texts: DataFrame) -> DataFrame:
+    """The codes of each chunk, and how often its training texts hold them. A chunk may come in several parts."""
+
+    def counted(chunk: int, texts: list[bytes], learn: list[bool]) -> pa.RecordBatch:
+        learnt, n = np.unique(text_codes([t for t, x in zip(texts, learn, strict=True) if x])[0], return_counts=True)
+        codes = np.union1d(learnt, text_codes([t for t, x in zip(texts, learn, strict=True) if not x])[0])
+        counts = np.zeros(len(codes), np.int64)
+        counts[np.searchsorted(codes, learnt)] = n
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), chunk)), pa.array(codes), pa.array(counts)], ["chunk", "code", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held, learn = None, [], []
+        for batch in batches:
+            columns = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()
+            for chunk, text, known in zip(*columns, strict=True):
+                if chunk != last and held:
+                    yield counted(last, held, learn)
+                    held, learn = [], []
+                last = chunk
+                held.append(text or b"")
+                learn.append(known)
+        if held:
+            yield counted(last, held, learn)
+
+    return texts.select("chunk", "text", "learn").mapInArrow(run, "chunk long, code long, n long")
+
+
+def tree_scores(texts: DataFrame) -> DataFrame:
+    """row, doc_id and score (log10 probability) of all texts that ``deal_chunks`` dealt."""
+    codes = materialize(count_codes(texts), "chunk-codes")
+    counts = materialize(codes.groupBy("code").agg(F.sum("n").alias("n")), "codes")
+    pairs = counts.groupBy(F.col("code").bitwiseAND(65535).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
+    short = short_predictions(pairs["pair"].to_numpy(), pairs["n"].to_numpy())
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if whole := [b for b in batches if b.num_rows]:
+            table = pa.Table.from_batches(whole)
+            chances = predict(table["code"].to_numpy(), table["n"].to_numpy(), short)
+            yield from pa.table({"code": table["code"], "chance": np.log10(chances)}).to_batches(100_000)
+
+    def score(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["code"].to_numpy())
+        table, chances = known["code"].to_numpy()[order], known["chance"].to_numpy()[order]
+        sums = []
+        for at in range(0, texts.num_rows, 200):
+            codes, starts = text_codes([t or b"" for t in texts["text"].cast(pa.binary())[at:at + 200].to_pylist()])
+            sums.append(np.add.reduceat(chances[np.searchsorted(table, codes)], starts))
+        return pa.table({"row": texts["row"], "doc_id": texts["doc_id"], "score": np.concatenate(sums)})
+
+    subtree = F.shiftright("code", 8).bitwiseAND(65535)
+    chances = materialize(counts.repartition(subtree).mapInArrow(grow, "code long, chance double"), "predictions")
+    known = codes.select("chunk", "code").join(chances, "code").select("chunk", "code", "chance")
+    return texts.select("chunk", "row", "doc_id", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
+        score, "row long, doc_id long, score double")
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -174,36 +202,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     as empty: its only token is the end. Repeated rows each keep a row; without training
     rows every token is unknown. ``training`` must not be null.
     """
-    words = materialize(count_words(docs, training), "words")
+    docs = materialize(deal_chunks(docs, training), "text-chunks")
+    words = materialize(count_words(docs, F.col("learn")), "words")
     sums = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    ends = docs.agg(F.count_if(training)).first()[0]
+    ends = docs.agg(F.count_if("learn")).first()[0]
     tokens, distinct = (sums[0] or 0) + ends, sums[1] + (ends > 0)
-    tree = grow_tree(*count_contexts(words))
-    share = (ends + 1) / (tokens + 2)
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                chances = 10 ** tree.score(batch.column(0).to_pylist())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chances)], ["word", "n", "spelled"])
-
-    spelled = materialize(words.mapInArrow(spell, "word binary, n long, spelled double"), "spelled-words")
-    dealt = DISCOUNT * sums[1] / sums[0] if sums[0] else 1.0
-    left = 1 - (spelled.where("n > 0").agg(F.sum("spelled")).first()[0] or 0.0)
-    chance = F.when(F.col("n") > 0, (F.col("n") - DISCOUNT) / (sums[0] or 1) + F.lit(dealt) * F.col("spelled"))
-    scored = spelled.select(
+    scored = words.select(
         "word", (F.col("n") > 0).cast("long").alias("known"),
         F.log10((F.col("n") + 1) / F.lit(float(tokens + distinct + 1))).alias("base"),
-        F.log10(chance.otherwise(F.lit(dealt * left)) * F.lit(1 - share)).alias("score"),
         (F.col("n") > COMMON * tokens).alias("common"))
-    top = scored.where("common").select("word", "known", "base", "score").toArrow()
+    top = scored.where("common").select("word", "known", "base").toArrow()
     common = docs.sparkSession.sparkContext.broadcast(
-        (top["word"].to_pylist(), np.stack([top[c].to_numpy().astype(float) for c in ("known", "base", "score")])))
+        (top["word"].to_pylist(), np.stack([top[c].to_numpy().astype(float) for c in ("known", "base")])))
 
     def start():
         names, values = common.value
         table = dict(zip(names, range(len(names)), strict=True))
-        values = np.concatenate([values, np.zeros((3, 1))], axis=1)
+        values = np.concatenate([values, np.zeros((2, 1))], axis=1)
 
         def work(texts: list[bytes]) -> list[list]:
             rows = []
@@ -216,16 +231,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
         return work
 
-    texts = map_texts(docs, "n_tokens long, known double, base double, score double, rare array<binary>", start)
-    texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()), "common-scores")
+    texts = map_texts(docs, "n_tokens long, known double, base double, rare array<binary>", start, keep="row")
+    texts = materialize(texts, "common-scores")
     rare = texts.select("row", F.explode("rare").alias("word")).join(scored.where("not common"), "word")
-    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")))
+    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base")))
 
     def total(name: str, end: float) -> Column:
         return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) + F.lit(end)
 
-    return texts.join(rare, "row", "left").select(
+    return tree_scores(docs).join(texts, "row").join(rare, "row", "left").select(
         "doc_id", "n_tokens", total("known", float(ends > 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         total("base", float(np.log10((ends + 1) / (tokens + distinct + 1)))).alias("base_score"),
-        total("score", float(np.log10(share))).alias("score"))
+        "score")

@@ -207,10 +207,21 @@ def test_word_scores(docs, none):
 
 
 def test_suffix_tree_predictions_add_up_to_one():
-    levels = [c for _, c, _ in suffix_tree._codes([b"ab", b"abab", b"b"] * 50)]
-    codes, counts = np.unique(np.concatenate(levels), return_counts=True)
-    tree = suffix_tree.grow_tree(codes[codes >= 0], counts[codes >= 0])
-    firsts = 10 ** tree.score([bytes([c]) for c in range(256)])
-    # Each first letter's chance is at least that of the word that ends after it.
-    assert 0 < firsts.sum() < 1
-    assert tree.score([b"ab"])[0] > tree.score([b"ba"])[0]
+    codes, counts = np.unique(suffix_tree.text_codes([b"ab", b"abab ba", b"b"] * 50)[0], return_counts=True)
+    every = np.unique((codes >> 8 << 8)[:, None] + np.arange(256))
+    seen = np.zeros(len(every))
+    seen[np.searchsorted(every, codes)] = counts
+    pairs = np.bincount(codes & 65535, counts, 1 << 16)
+    chances = suffix_tree.predict(every, seen, suffix_tree.short_predictions(np.arange(1 << 16), pairs))
+    assert chances.reshape(-1, 256).sum(axis=1) == pytest.approx(1)
+    assert (chances > 0).all()
+
+
+def test_suffix_tree_reads_across_words_and_into_unseen_ones(spark):
+    # Made-up texts: the first 300 are learnt, the last ones hold their words in another order, a new word and noise.
+    asked = ["green valley sun", "valley sun green", "greener valley sun", "gxqzjwk valley sun"]
+    rows = [(i, t, "x") for i, t in enumerate(["the green valley sun rose"] * 300 + asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn string")
+    found = {r.doc_id - 300: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 300).collect()}
+    assert found[0] > found[1] + 1
+    assert found[0] > found[2] > found[3] + 3
