@@ -6,8 +6,9 @@ state when it is seen often enough and its next-byte distribution diverges from
 own suffix. Each byte is predicted by the longest state that fits, smoothed with the shorter
 ones, whether its word was seen or not.
 
-Contexts are counted over the whole corpus and stay in tables. The texts are dealt to
-chunks of bounded size; each chunk gets the predictions that its own texts need by a join.
+The texts are dealt to chunks of bounded size. The contexts of all chunks meet by subtree,
+where they are counted and grow the tree; each chunk gets back the predictions that its own
+texts need. The tree is never gathered in one place.
 Common words are few by definition, so their counts are broadcast; those of rare words
 reach their documents by a join.
 """
@@ -36,25 +37,25 @@ LEAST_DIVERGENCE = 10.0
 #: A common word has this share of all tokens, so there are at most 1 / COMMON of them.
 COMMON = 2e-6
 #: Bytes of text in a chunk, not counting its last text.
-CHUNK = 4_000_000
+CHUNK = 8_000_000
 
 
-def text_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte to predict, with the ``DEPTH`` bytes before it, as one number; and where each text's numbers start.
+def text_codes(texts: list[bytes], depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte to predict, with the ``depth`` bytes before it, as one number; and where each text's numbers start.
 
     The lowest byte of a number is the one to predict. Words are lower-cased (A-Z) with one
     space between them. A line feed, which no word holds, stands before and after each text.
     """
-    lines = [b"\n" * DEPTH + b" ".join(t.lower().split()) + b"\n" for t in texts]
+    lines = [b"\n" * depth + b" ".join(t.lower().split()) + b"\n" for t in texts]
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     text = np.frombuffer(b"".join(lines), np.uint8).astype(np.int64)
     codes = text.copy()
-    for back in range(1, DEPTH + 1):
+    for back in range(1, depth + 1):
         codes[back:] |= text[:-back] << 8 * back
     inside = np.ones(len(text), bool)
     first = np.cumsum(sizes) - sizes
-    inside[(first[:, None] + np.arange(DEPTH)).ravel()] = False
-    return codes[inside], first - DEPTH * np.arange(len(lines))
+    inside[(first[:, None] + np.arange(depth)).ravel()] = False
+    return codes[inside], first - depth * np.arange(len(lines))
 
 
 def short_predictions(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -137,58 +138,118 @@ def deal_chunks(docs: DataFrame, training: Column) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, text string, learn boolean, row long, chunk long")
 
 
-def count_codes(texts: DataFrame) -> DataFrame:
-    """The codes of each chunk, and how often its training texts hold them. A chunk may come in several parts."""
-
-    def counted(chunk: int, texts: list[bytes], learn: list[bool]) -> pa.RecordBatch:
-        learnt, n = np.unique(text_codes([t for t, x in zip(texts, learn, strict=True) if x])[0], return_counts=True)
-        codes = np.union1d(learnt, text_codes([t for t, x in zip(texts, learn, strict=True) if not x])[0])
-        counts = np.zeros(len(codes), np.int64)
-        counts[np.searchsorted(codes, learnt)] = n
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), chunk)), pa.array(codes), pa.array(counts)], ["chunk", "code", "n"])
+def count_pairs(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All couples of neighbouring bytes in the training texts, and how often they occur; at most 65536."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, held, learn = None, [], []
+        total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            columns = batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()
-            for chunk, text, known in zip(*columns, strict=True):
-                if chunk != last and held:
-                    yield counted(last, held, learn)
-                    held, learn = [], []
-                last = chunk
-                held.append(text or b"")
-                learn.append(known)
-        if held:
-            yield counted(last, held, learn)
+            for at in range(0, batch.num_rows, 500):
+                some = [t or b"" for t in batch.column(0)[at:at + 500].cast(pa.binary()).to_pylist()]
+                total += np.bincount(text_codes(some, 1)[0], minlength=1 << 16)
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+
+    found = texts.where("learn").select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    return found["pair"].to_numpy(), found["n"].to_numpy()
+
+
+def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with the sums of their counts."""
+    codes, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    return codes, np.bincount(at, np.concatenate([p[1] for p in parts]), len(codes)).astype(np.int64)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: str, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
 
-    return texts.select("chunk", "text", "learn").mapInArrow(run, "chunk long, code long, n long")
+
+def count_codes(texts: DataFrame, subtrees: int) -> DataFrame:
+    """The codes of each chunk by subtree, packed: once with their counts in training texts, once to ask for predictions."""
+
+    def counted(chunk: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        codes, counts = merge_counts(parts)
+        subtree = ((codes >> 8 & 65535) * 40503 & 65535) * subtrees >> 16
+        order = np.argsort(subtree, kind="stable")
+        edges = np.searchsorted(subtree[order], np.arange(subtrees + 1)).tolist()
+        rows = []
+        for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+            if a < b:
+                packed = _pack(np.diff(codes[order[a:b]], prepend=0))
+                rows += [(chunk, i, False, b - a, packed, _pack(counts[order[a:b]])), (chunk, i, True, b - a, packed, None)]
+        kinds = [pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                          ["chunk", "subtree", "asks", "size", "codes", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, parts = None, []
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                chunks, learn = batch.column(0).to_numpy(), batch.column(2).to_numpy(zero_copy_only=False)
+                held = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
+                for chunk in np.unique(chunks).tolist():
+                    if chunk != last and parts:
+                        yield counted(last, parts)
+                        parts = []
+                    last = chunk
+                    for known in (True, False):
+                        if len(rows := np.flatnonzero((chunks == chunk) & (learn == known))):
+                            codes, n = np.unique(text_codes([held[i] for i in rows])[0], return_counts=True)
+                            parts.append((codes, n * known))
+        if parts:
+            yield counted(last, parts)
+
+    return texts.select("chunk", "text", "learn").mapInArrow(
+        run, "chunk long, subtree int, asks boolean, size long, codes binary, counts binary")
 
 
 def tree_scores(texts: DataFrame) -> DataFrame:
     """row, doc_id and score (log10 probability) of all texts that ``deal_chunks`` dealt."""
-    codes = materialize(count_codes(texts), "chunk-codes")
-    counts = materialize(codes.groupBy("code").agg(F.sum("n").alias("n")), "codes")
-    pairs = counts.groupBy(F.col("code").bitwiseAND(65535).alias("pair")).agg(F.sum("n").alias("n")).toArrow()
-    short = short_predictions(pairs["pair"].to_numpy(), pairs["n"].to_numpy())
+    short = short_predictions(*count_pairs(texts))
+    subtrees = 32 + texts.select("chunk").distinct().count() // 4
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if whole := [b for b in batches if b.num_rows]:
-            table = pa.Table.from_batches(whole)
-            chances = predict(table["code"].to_numpy(), table["n"].to_numpy(), short)
-            yield from pa.table({"code": table["code"], "chance": np.log10(chances)}).to_batches(100_000)
+        """Of each subtree, all counts come first, then the chunks that ask."""
+        parts, held, table, chances = [], 0, None, None
+        for batch in batches:
+            for row in range(batch.num_rows):
+                chunk, _, asks, size, packed, counts = (c[row].as_py() for c in batch.columns)
+                codes = np.cumsum(_unpack(packed, "i8", size))
+                if not asks:
+                    parts.append((codes, _unpack(counts, "i8", size)))
+                    held += size
+                    if held > 4_000_000 and held > 2 * len(parts[0][0]):
+                        parts = [merge_counts(parts)]
+                        held = len(parts[0][0])
+                    continue
+                if parts:
+                    table, n = merge_counts(parts)
+                    chances = np.log10(predict(table, n, short)).astype("f4")
+                    parts, held = [], 0
+                found = _pack(chances[np.searchsorted(table, codes)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk]), pa.array([size]), pa.array([packed], pa.binary()), pa.array([found], pa.binary())],
+                    ["chunk", "size", "codes", "chances"])
 
     def score(key: tuple, texts: pa.Table, known: pa.Table) -> pa.Table:
-        order = np.argsort(known["code"].to_numpy())
-        table, chances = known["code"].to_numpy()[order], known["chance"].to_numpy()[order]
+        rows = known.to_pylist()
+        table = np.concatenate([np.cumsum(_unpack(r["codes"], "i8", r["size"])) for r in rows])
+        chances = np.concatenate([_unpack(r["chances"], "f4", r["size"]) for r in rows]).astype(float)
+        order = np.argsort(table)
+        table, chances = table[order], chances[order]
         sums = []
         for at in range(0, texts.num_rows, 200):
-            codes, starts = text_codes([t or b"" for t in texts["text"].cast(pa.binary())[at:at + 200].to_pylist()])
+            codes, starts = text_codes([t or b"" for t in texts["text"][at:at + 200].cast(pa.binary()).to_pylist()])
             sums.append(np.add.reduceat(chances[np.searchsorted(table, codes)], starts))
         return pa.table({"row": texts["row"], "doc_id": texts["doc_id"], "score": np.concatenate(sums)})
 
-    subtree = F.shiftright("code", 8).bitwiseAND(65535)
-    chances = materialize(counts.repartition(subtree).mapInArrow(grow, "code long, chance double"), "predictions")
-    known = codes.select("chunk", "code").join(chances, "code").select("chunk", "code", "chance")
+    known = count_codes(texts, subtrees).repartition("subtree").sortWithinPartitions("subtree", "asks").mapInArrow(
+        grow, "chunk long, size long, codes binary, chances binary")
     return texts.select("chunk", "row", "doc_id", "text").groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         score, "row long, doc_id long, score double")
 

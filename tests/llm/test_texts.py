@@ -225,3 +225,16 @@ def test_suffix_tree_reads_across_words_and_into_unseen_ones(spark):
     found = {r.doc_id - 300: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 300).collect()}
     assert found[0] > found[1] + 1
     assert found[0] > found[2] > found[3] + 3
+
+
+def test_suffix_tree_keeps_its_states_when_the_corpus_grows():
+    codes, counts = np.unique(suffix_tree.text_codes([b"green valley", b"grey volley"] * 50)[0], return_counts=True)
+    chances = []
+    for more in (100, 1_000_000_000):  # occurrences of another text
+        other, n = np.unique(suffix_tree.text_codes([b"0000 1111"])[0], return_counts=True)
+        every, sums = suffix_tree.merge_counts([(codes, counts), (other, n * more)])
+        pairs = np.bincount(every & 65535, sums, 1 << 16)
+        found = suffix_tree.predict(every, sums, suffix_tree.short_predictions(np.arange(1 << 16), pairs))
+        chances.append(found[np.searchsorted(every, suffix_tree.text_codes([b"green valley"])[0][6:])])
+    assert chances[1] == pytest.approx(chances[0], rel=0.1)
+    assert chances[1].min() > 0.4
