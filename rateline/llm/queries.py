@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateline.llm import (neighbours, packing, passages, pieces, quality, simhash, suffix_tree, token_counts, toxicity,
-                          vector_dedup)
+from rateline.llm import (divergence, language, neighbours, packing, passages, pieces, quality, resampling, simhash,
+                          suffix_tree, token_counts, toxicity, vector_dedup)
 from rateline.llm.common import in_fold
 
 
@@ -82,3 +82,20 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words, how many lie in recurring passages, and a digest of the rest."""
     left = passages.remove_repeats(_table(spark, folder, "documents"), size=35)
     return left.select("document.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def texts_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those most like the benchmark's texts being likeliest."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and which terms each source overuses."""
+    return divergence.audit_sources(_table(spark, folder, "documents"), fewest=30, most=50)
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of the ids is held out from learning."""
+    docs, held_out = _table(spark, folder, "documents"), in_fold(F.col("doc_id"), 5, 0)
+    found = language.identify(docs, language.fit_languages(docs, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
