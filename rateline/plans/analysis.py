@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from rateline.operators import cleaning, effects, relational, sampling
 from rateline.operators.effects import BiasModel
+from rateline.plans.stored import StoredTables
 from rateline.plans.workspace import Workspace
 from rateline.sources import archives
 from rateline.sources.tables import Tables
@@ -71,9 +72,17 @@ class Analysis:
     def quarantine(self) -> DataFrame:
         return cleaning.quarantine_part(self.triaged)
 
+    @cached_property
+    def stored(self) -> StoredTables:
+        """The stored current ratings, which later deliveries can be merged into."""
+        return StoredTables(self.spark, self.ws.path("stored"))
+
     @cached_property
     def current(self) -> DataFrame:
-        return self.ws.table("current_ratings", lambda: cleaning.current_ratings(self.clean))
+        if "current" not in self.stored.tables:
+            self.stored.merge("current", cleaning.current_ratings(self.clean), cleaning.PAIR, cleaning.merge_current)
+            self.stored.publish()
+        return self.stored.read("current")
 
     @cached_property
     def model_input(self) -> DataFrame:

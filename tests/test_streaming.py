@@ -1,11 +1,14 @@
-"""The rating log: late files, half-written batches and repeated deliveries lose and add nothing."""
+"""Stored ratings: late files, repeated deliveries and half-done merges lose and add nothing."""
 
 import datetime as dt
-import shutil
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rateline.operators import cleaning
+from rateline.plans import jobs, upkeep
+from rateline.plans.stored import StoredTables
 from rateline.streaming import current
 
 DAY = dt.datetime(2005, 6, 20, tzinfo=dt.timezone.utc)
@@ -25,17 +28,16 @@ def folders(tmp_path):
     return [f"{tmp_path}/{name}" for name in ("landing", "table", "progress")]
 
 
-def test_log_equals_the_batch_result(spark, folders):
+def test_stream_equals_the_batch_result(spark, folders):
     landing, table, progress = folders
+    versions = []
     for i, rows in enumerate([*DROPS, DROPS[0]]):
         spark.createDataFrame(rows, current.SCHEMA).write.parquet(f"{landing}/drop-{i}")
-        current.start_rating_log(spark, f"{landing}/drop-*", table, progress).awaitTermination()
+        current.start_rating_stream(spark, f"{landing}/drop-*", table, progress).awaitTermination()
         if i == 1:
-            current.compact_log(spark, table)
-    finished = current._finished(spark, f"{table}/log")
-    half = f"{table}/log/batch-9-half"
-    shutil.copytree(finished[0].removeprefix("file:"), half, ignore=shutil.ignore_patterns("_SUCCESS", "*.crc"))
-    assert current._finished(spark, f"{table}/log") == finished
+            current.compact(spark, table)
+        versions.append(StoredTables(spark, table).number)
+    assert versions == [1, 3, 4, 4]  # the repeated drop publishes nothing
     rows = spark.createDataFrame(sum(DROPS, []), current.SCHEMA)
     expected = cleaning.current_ratings(cleaning.clean_ratings(rows))
     assert sorted(current.read_current(spark, table).collect()) == sorted(expected.collect())
@@ -44,5 +46,68 @@ def test_log_equals_the_batch_result(spark, folders):
     assert sorted((r.n_rows, r.n_users, r.max_delay_s) for r in counts) == [(1, 1, 60)] * 4
 
 
-def test_empty_log(spark, folders):
-    assert current.read_current(spark, folders[1]).count() == 0
+def test_nothing_stored_yet(spark, folders):
+    for read in (current.read_current, current.read_quarantine, current.read_arrival_counts):
+        assert read(spark, folders[1]).count() == 0
+
+
+def test_a_merge_rewrites_only_its_buckets(spark, folders):
+    rows = [rating(user, 7, 3.0, 1) for user in range(200)]
+    store = StoredTables(spark, folders[1])
+    upkeep.merge_ratings(store, spark.createDataFrame(rows, current.SCHEMA))
+    before = store.parts("current")
+    assert len(before) == 32
+    upkeep.merge_ratings(store, spark.createDataFrame([rating(5, 7, 1.0, 2), *rows], current.SCHEMA))
+    after = store.parts("current")
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert store.read("current").where("rating = 1").select("userId", "versions").collect() == [(5, 2)]
+    assert store.read("current").count() == 200
+
+
+def test_an_unpublished_merge_is_not_seen(spark, folders):
+    rows = spark.createDataFrame([rating(1, 1, 3.0, 1)], current.SCHEMA)
+    upkeep.merge_ratings(StoredTables(spark, folders[1]), rows)
+    stopped = StoredTables(spark, folders[1])
+    stopped.append("valid", stopped.read("valid"))
+    half = folders[1] + "/versions/000000002.json"
+    with open(half, "w") as out:
+        out.write('{"valid"')
+    seen = StoredTables(spark, folders[1])
+    assert seen.read("valid").count() == 1 and seen.number == 2
+    seen.publish()
+    assert StoredTables(spark, folders[1]).tables == seen.tables
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_merged_drops_equal_a_plain_version(spark, data_root, size):
+    folder = f"{data_root}/{size}"
+    stored = {(r.userId, r.movieId): (r.timestamp, r.rating) for r in jobs.current_ratings(spark, folder).collect()}
+    best = {}
+    delivered = jobs.load_archive_ratings(spark, folder)
+    for r in delivered.collect():
+        best[r.userId, r.movieId] = max(best.get((r.userId, r.movieId), (-1,)), (r.timestamp, r.rating, r.archive))
+    expected = Counter()
+    for pair in stored.keys() | best.keys():
+        old, new = stored.get(pair), best.get(pair)
+        if old and (not new or new[:2] <= old):
+            expected[*pair, old[1], old[0], "kept", old[1], None] += 1
+        else:
+            expected[*pair, new[1], new[0], "updated" if old else "added", old[1] if old else None, new[2]] += 1
+    assert Counter(map(tuple, upkeep.merge_drops(spark, folder).collect())) == expected
+
+
+def test_merging_drops_again_keeps_everything(spark, folders):
+    store = StoredTables(spark, folders[1])
+    upkeep.merge_ratings(store, spark.createDataFrame([rating(u, 7, 3.0, 5) for u in range(100)], current.SCHEMA))
+    at = int(DAY.timestamp())
+    drops = spark.createDataFrame([(1, 7, 4.0, at, "a"), (2, 7, 4.0, at + 10**7, "a"), (2, 7, 5.0, at + 10**7, "b"), (999, 1, 1.0, 5, "a")],
+                                  "userId long, movieId long, rating double, timestamp long, archive string")
+    before = store.parts("current")
+    first = upkeep.merge_delivered(store, drops)
+    assert {tuple(r)[:3] + (r.change, r.archive) for r in first.where("change != 'kept'").collect()} == {
+        (2, 7, 5.0, "updated", "b"), (999, 1, 1.0, "added", "a")}
+    after = store.parts("current")
+    assert 1 <= sum(before.get(b) != after[b] for b in after) <= 2
+    again = upkeep.merge_delivered(store, drops.orderBy(F.desc("archive")))
+    assert store.parts("current") == after
+    assert {r.change for r in again.collect()} == {"kept"} and again.count() == 101
