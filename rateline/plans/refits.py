@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateline.operators import cleaning, effects, relational
+from rateline.operators import cleaning, effects, relational, trees
 from rateline.operators.effects import REGULARIZED_EFFECTS, Effect
 from rateline.plans import jobs
 from rateline.plans.analysis import DeliveredAnalysis
@@ -154,3 +154,40 @@ def time_effects_model(spark: SparkSession, data_dir: str, lam: float = 5) -> Da
         out.append((i, s.effect, s.rmse, s.n_new, None if s.rmse is None else last - s.rmse))
         last = s.rmse
     return present(spark.createDataFrame(out, "step int, effect string, rmse double, n_unseen bigint, gain double"))
+
+
+#: Binned features of the trees, in SQL: how much and how well a movie and a user are known,
+#: how they differ from the mean, and the movie's age at the rating. Each has at most 12 bins.
+TREE_FEATURES = {
+    "movie_count": "least(11, int(log2(coalesce(n_movie, 0) + 1)))",
+    "user_count": "least(11, int(log2(coalesce(n_user, 0) + 1)))",
+    "movie_level": "greatest(0, least(11, int(floor(6 + 4 * coalesce(b_movie, 0)))))",
+    "user_level": "greatest(0, least(11, int(floor(6 + 4 * coalesce(b_user, 0)))))",
+    "movie_age": "coalesce(greatest(1, least(11, 1 + int((year(date) - released) div 6))), 0)",
+}
+
+
+def tree_model(spark: SparkSession, data_dir: str, lam: float = 5) -> DataFrame:
+    """Correct the regularized model with boosted trees, learnt from what it leaves of all dev rows.
+
+    Writes the trees and the validation errors of both predictions to the workspace.
+    """
+    a = jobs.analysis(spark, data_dir)
+    model = a.fitted_on_dev(float(lam))
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        rows = effects.predictions(model, rows, unseen="zero").withColumn("base", F.col("pred")[0]).drop("pred")
+        for key, name in (("movieId", "movie"), ("userId", "user")):
+            known = model.table(name).select(key, F.col("n").alias(f"n_{name}"), F.col("b")[0].alias(f"b_{name}"))
+            rows = rows.join(known, key, "left")
+        return rows.select("userId", "movieId", "rating", "base", *(F.expr(sql).alias(name) for name, sql in TREE_FEATURES.items()))
+
+    rows = prepared(a.dev).withColumn("left", F.col("rating") - F.col("base"))
+    found = trees.fit_trees(materialize(trees.to_cells(rows, list(TREE_FEATURES), "left"), "tree-cells"), list(TREE_FEATURES))
+    ws = Workspace(spark, a.ws.path(f"tree_model_{lam}"))
+    nodes = [(i, number, node.feature, node.cut, node.value) for i, tree in enumerate(found) for number, node in tree.items()]
+    ws.table("trees", lambda: spark.createDataFrame(nodes, "tree int, node int, feature string, cut int, value double"))
+    scored = prepared(a.validation).withColumn("pred", F.col("base") + F.expr(trees.correction_sql(found)))
+    scored = ws.table("scored", lambda: scored.select("userId", "movieId", "rating", "base", "pred"))
+    ws.table("errors", lambda: scored.agg(*(F.expr(f"sqrt(avg(pow({c} - rating, 2))) AS {c}_rmse") for c in ("base", "pred"))))
+    return scored
