@@ -305,10 +305,11 @@ def fit_nested(rows: DataFrame, inner: Column, effects: Sequence[Effect], inner_
                inner_overrides: dict[int, dict[str, str]] | None = None) -> NestedFit:
     """Fit the inner model (rows where ``inner`` holds) and the outer model (all rows) together.
 
-    The rows are read three times, however many effects there are: for the first effect,
-    for the second, and to sum what both leave over the keys of the later effects. With
-    movie and user first, the large user table is joined once, and the later effects come
-    from a table with a row per genre combination, week and release year.
+    The rows are read four times, however many effects there are: for the first effect, for
+    the second, and to sum each of both over the keys of the later effects. With movie and
+    user first, the large user table is joined once, to narrow rows that carry no effects
+    yet, and the later effects come from a table with a row per genre combination, week and
+    release year.
     """
     inner_overrides = inner_overrides or {}
     store = store or _materialize
@@ -341,22 +342,33 @@ def fit_nested(rows: DataFrame, inner: Column, effects: Sequence[Effect], inner_
         slots = [F.expr(f"CAST(array({', '.join(x)}) AS array<double>) AS {name}") for name, x in (("b_in", b_in), ("b", b))]
         return store(e.name, grouped.select(e.key, "n", "n_in", *slots))
 
-    def left_by(keys: Sequence[str]) -> DataFrame:
-        """Counts and residual sums of the rows by some keys, less the effects fitted so far."""
-        fitted = effects[:len(tables)]
+    def left_by(keys: Sequence[str], fitted: Sequence[Effect]) -> DataFrame:
+        """Counts and residual sums of the rows by some keys, less some effects."""
         names = [e.name for e in fitted]
         inner_sums = [F.expr(f"sum(CASE WHEN _in THEN `{target}` - {mu_in} - {_effects_sql(names, s, '_bi_')} END) AS _si{s}")
                       for s in range(len(inner_lams))]
         outer_sums = [F.expr(f"sum(`{target}` - {mu} - {_effects_sql(names, s)}) AS _so{s}") for s in range(len(outer_lams))]
-        return _attach_nested(base, fitted, tables).groupBy(*keys).agg(
+        return _attach_nested(base, fitted, [tables[effects.index(e)] for e in fitted]).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.count_if("_in").alias("n_in"), *inner_sums, *outer_sums)
 
+    def left_by_later(keys: Sequence[str]) -> DataFrame:
+        """The same less both first effects. The first one's sums come from counts per key, so that
+        no row carries one effect's slots into the join with the other."""
+        counts = base.groupBy(*dict.fromkeys([first.key, *keys])).agg(F.count(F.lit(1)).alias("n"), F.count_if("_in").alias("n_in"))
+        slots = [f"_si{s}" for s in range(len(inner_lams))] + [f"_so{s}" for s in range(len(outer_lams))]
+        own = [f"-n_in * _bi_{first.name}[{s}]" for s in range(len(inner_lams))] + [f"-n * _b_{first.name}[{s}]" for s in range(len(outer_lams))]
+        less = _attach_nested(counts, [first], tables[:1]).groupBy(*keys).agg(
+            F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("n_in"),
+            *(F.expr(f"sum({value}) AS {slot}") for value, slot in zip(own, slots, strict=True)))
+        both = left_by(keys, effects[1:FROM_ROWS]).unionByName(less)
+        return both.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ["n", "n_in", *slots]))
+
     tables = [table(first, sums, lambda s: f"(_si - n_in * {mu_in})", lambda s: f"(_so - n * {mu})")]
     for e in effects[1:FROM_ROWS]:
-        tables.append(table(e, left_by([e.key]), "_si{}".format, "_so{}".format))
+        tables.append(table(e, left_by([e.key], [first]), "_si{}".format, "_so{}".format))
     later = effects[FROM_ROWS:]
     if later:
-        left = store("residual_sums", left_by(list(dict.fromkeys(e.key for e in later))))
+        left = store("residual_sums", left_by_later(list(dict.fromkeys(e.key for e in later))))
     for i, e in enumerate(later):
         names = [x.name for x in later[:i]]
         inner_sums = [F.expr(f"sum(_si{s} - n_in * {_effects_sql(names, s, '_bi_')}) AS _si{s}") for s in range(len(inner_lams))]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rateline.operators.ordering import quantiles_from_counts, value_counts
 from rateline.operators.relational import keep_known
+from rateline.session import materialize
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 PREFIX_STEP = 3
@@ -160,19 +161,16 @@ def covered_holdout(df: DataFrame, p: float, seed: int, held: str, kept: str,
     in_sample, stay.
     """
     flagged = stratified_sample(df, target, p, seed, key)
-    rest = flagged.where(~F.col("in_sample"))
-    sampled = flagged.where(F.col("in_sample"))
-    known = sampled
+    # Keys without any unsampled row are few, so they are found in one pass and then joined by broadcast.
+    groups = flagged.groupingSets([[F.col(c)] for c in cover], *cover).agg(
+        F.bool_and("in_sample").alias("_alone"), *(F.grouping(c).alias(f"_without_{c}") for c in cover))
+    alone = materialize(groups.where("_alone"), "sampled-keys")
+    out, known = flagged, F.col("in_sample")
     for c in cover:
-        marks = rest.select(c).distinct().withColumn(f"_known_{c}", F.lit(True))
-        known = known.join(marks, c, "left")
-    all_known = F.lit(True)
-    for c in cover:
-        all_known = all_known & F.col(f"_known_{c}").isNotNull()
-    labelled_sampled = (known.withColumn("split", F.when(all_known, F.lit(held)).otherwise(F.lit(kept)))
-                        .drop(*[f"_known_{c}" for c in cover]))
-    labelled_rest = rest.withColumn("split", F.lit(kept))
-    return labelled_rest.unionByName(labelled_sampled)
+        own = alone.where((F.col(f"_without_{c}") == 0) & F.col(c).isNotNull())
+        out = out.join(own.select(c, F.lit(True).alias(f"_alone_{c}")), c, "left")
+        known = known & F.col(c).isNotNull() & F.col(f"_alone_{c}").isNull()
+    return out.select(*flagged.columns, F.when(known, F.lit(held)).otherwise(F.lit(kept)).alias("split"))
 
 
 def semi_join_known(sampled: DataFrame, rest: DataFrame, cover: list[str] = ("movieId", "userId")) -> DataFrame:

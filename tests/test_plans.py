@@ -1,6 +1,6 @@
 """Plan shape: no Python worker in the batch jobs, pruned scans, bounded plans."""
 
-from rateline.operators import effects
+from rateline.operators import effects, sampling
 from rateline.plans import jobs
 from rateline.session import materialize
 
@@ -34,6 +34,25 @@ def test_fitting_joins_the_user_effects_once(spark, sf001):
     effects.fit(jobs.analysis(spark, sf001).train, effects.REGULARIZED_EFFECTS, [0.0, 2.0], store=store)
     assert [name for name, plan in stages.items() if "_bi_user" in plan] == ["residual_sums"]
     assert [name for name, plan in stages.items() if "rating#" in plan] == ["movie_sums", "user", "residual_sums"]
+    joined = _below(stages["residual_sums"], "Join LeftOuter, (userId")
+    assert "rating#" in joined and "_bi_movie" not in joined and "_b_movie" not in joined
+
+
+def _below(plan, node):
+    """The lines of a plan's tree under the first node with this text."""
+    lines = plan.splitlines()
+    start = next(i for i, line in enumerate(lines) if node in line)
+    depth = lines[start].index("Join")
+    end = next((i for i in range(start + 1, len(lines)) if len(lines[i]) - len(lines[i].lstrip(" :+-")) <= depth), len(lines))
+    return "\n".join(lines[start + 1:end])
+
+
+def test_splitting_scans_its_table_a_fixed_number_of_times(spark, sf001):
+    table = jobs.model_input(spark, sf001)
+    labelled = sampling.covered_holdout(table, 0.1, 1, "validation", "dev")
+    plan = labelled._jdf.queryExecution().optimizedPlan().toString()
+    # The table once; the small table of keys that only the sample has once per key.
+    assert plan.count("Relation [") == 3 and plan.count("md5(") == 1
 
 
 def _same_score(a, b):
