@@ -116,10 +116,6 @@ def genre_tags(genres: str | Column) -> Column:
     return F.split(col(genres), r"\|", -1)
 
 
-def epoch_micros(c: str | Column) -> Column:
-    return F.unix_micros(col(c))
-
-
 def whole_seconds_between(later_ts: str | Column, earlier_epoch: str | Column) -> Column:
     """Seconds from epoch value ``earlier_epoch`` to timestamp ``later_ts``, rounded down."""
     return F.unix_seconds(col(later_ts)) - col(earlier_epoch)

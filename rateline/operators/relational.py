@@ -32,10 +32,6 @@ def derive_features(rated: DataFrame) -> DataFrame:
     })
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, columns: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
     """Equi-join on ``columns`` in which nulls match nulls; keeps ``left``'s key columns."""
     r = right.select(*[F.col(c).alias(f"_k_{c}") for c in columns],

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rateline.plans.workspace import _fs, _read
+from rateline.plans.workspace import read_text
+from rateline.session import file_system
 
 BUCKET = "_bucket"
 
@@ -34,18 +35,18 @@ class StoredTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.number, self.tables = 0, {}
-        fs, folder = _fs(spark, f"{self.root}/versions")
+        fs, folder = file_system(spark, f"{self.root}/versions")
         if fs.exists(folder):
             for path in sorted(str(s.getPath().toString()) for s in fs.listStatus(folder)):
                 self.number = int(path.rsplit("/", 1)[-1].removesuffix(".json"))
-                text = _read(spark, *_fs(spark, path))
+                text = read_text(spark, *file_system(spark, path))
                 if text.endswith("}\n"):
                     self.tables = json.loads(text)
 
     def publish(self) -> None:
         """Make the changes the present version."""
         self.number += 1
-        fs, path = _fs(self.spark, f"{self.root}/versions/{self.number:09}.json")
+        fs, path = file_system(self.spark, f"{self.root}/versions/{self.number:09}.json")
         out = fs.create(path, False)
         out.write(bytearray(f"{json.dumps(self.tables)}\n".encode()))
         out.close()
@@ -98,7 +99,7 @@ class StoredTables:
             touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
             held = combine(self.read(name, buckets=touched), held).select(*columns)
         held.withColumn(BUCKET, bucket).repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        fs, path = _fs(self.spark, folder)
+        fs, path = file_system(self.spark, folder)
         written = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
         written = {name.rsplit("=", 1)[1]: f"{folder}/{name}" for name in written}
         table["parts"].update(written)

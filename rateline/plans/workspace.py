@@ -21,7 +21,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rateline.session import checkpoint_dir
+from rateline.session import checkpoint_dir, file_system
 
 SCHEMA_FILE = "_schema.json"
 
@@ -45,12 +45,12 @@ class Workspace:
 
     def complete(self, name: str) -> tuple[str, StructType] | None:
         """Folder and schema of the stage's complete copy, or None."""
-        fs, stage = _fs(self.spark, self.path(name))
+        fs, stage = file_system(self.spark, self.path(name))
         if fs.exists(stage):
             for copy in sorted(s.getPath().toString() for s in fs.listStatus(stage)):
-                _, schema = _fs(self.spark, f"{copy}/{SCHEMA_FILE}")
+                _, schema = file_system(self.spark, f"{copy}/{SCHEMA_FILE}")
                 if fs.exists(schema):
-                    text = _read(self.spark, fs, schema)
+                    text = read_text(self.spark, fs, schema)
                     if text.endswith("}"):
                         return copy, StructType.fromJson(json.loads(text))
         return None
@@ -70,7 +70,7 @@ class Workspace:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(copy)
-            fs, schema = _fs(self.spark, f"{copy}/{SCHEMA_FILE}")
+            fs, schema = file_system(self.spark, f"{copy}/{SCHEMA_FILE}")
             out = fs.create(schema, False)
             out.write(bytearray(df.schema.json().encode()))
             out.close()
@@ -85,7 +85,7 @@ class Workspace:
         return self.spark.read.schema(schema).parquet(copy)
 
 
-def _read(spark: SparkSession, fs, path) -> str:
+def read_text(spark: SparkSession, fs, path) -> str:
     stream = fs.open(path)
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -93,12 +93,6 @@ def _read(spark: SparkSession, fs, path) -> str:
         stream.close()
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 @lru_cache
 def code_version() -> str:
     """Digest of this library's source, so tables written by other code are never reused."""
@@ -116,7 +110,7 @@ def fingerprint(spark: SparkSession, inputs: Iterable[str], params: dict) -> str
     digest.update(json.dumps(params, sort_keys=True, default=str).encode())
     digest.update(code_version().encode())
     for path in sorted(inputs):
-        fs, p = _fs(spark, path)
+        fs, p = file_system(spark, path)
         qualified = fs.makeQualified(p).toString()
         digest.update(qualified.encode())
         if not fs.exists(p):

@@ -8,9 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for display, adaptive execution for runtime
-# broadcast decisions, skew splitting and partition coalescing, and a disk-backed
-# state store for the streaming upserts.
+# Settings every job relies on: UTC for display, and adaptive execution for runtime
+# broadcast decisions, skew splitting and partition coalescing.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,9 +18,6 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Streaming state (one row per user and movie) lives in RocksDB off the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -65,6 +61,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system's object."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
 

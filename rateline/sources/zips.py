@@ -19,22 +19,22 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateline.session import materialize
+from rateline.session import file_system, materialize
 
 LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
 BATCH_LINES = 50_000
 
 
-def _archive_lines(batches: Iterator[pd.DataFrame], members: list[str] | None) -> Iterator[pd.DataFrame]:
+def _archive_lines(batches: Iterator[pd.DataFrame], members: list[str] | None, root: str) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            archive = path.rstrip("/").rsplit("/", 1)[-1]
+            archive = path.removeprefix(root) if path.startswith(root) else path.rsplit("/", 1)[-1]
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
                     if info.is_dir() or (members is not None and info.filename not in members):
                         continue
                     with zf.open(info) as member:
-                        lines = io.TextIOWrapper(member, "utf-8", errors="replace", newline="\n")
+                        lines = io.TextIOWrapper(member, "utf-8", errors="backslashreplace", newline="\n")
                         start = 1
                         for chunk in iter(lambda: list(islice(lines, BATCH_LINES)), []):
                             yield pd.DataFrame({
@@ -48,14 +48,18 @@ def _archive_lines(batches: Iterator[pd.DataFrame], members: list[str] | None) -
 
 def read_zip_archives(spark: SparkSession, path: str, members: list[str] | None = None,
                       glob: str = "*.zip") -> DataFrame:
-    """All lines of every archive under ``path``: archive (file name), member, line_no, line.
+    """All lines of every archive under ``path``: archive, member, line_no, line.
 
-    Text is decoded as UTF-8 and kept as it is, byte-order marks and carriage returns
-    included. ``members`` restricts the output to the named member paths.
+    An archive is named by its path under ``path``, so equal file names in two folders stay
+    apart. Text is decoded as UTF-8 and kept as it is, byte-order marks and carriage returns
+    included; bytes that are not UTF-8 appear as ``\\xe9``, so they can be found and fail
+    validation where a number is due. ``members`` restricts the output to the named member paths.
     """
+    fs, folder = file_system(spark, path)
+    root = fs.makeQualified(folder).toString().rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(lambda it: _archive_lines(it, members), LINES_SCHEMA)
+    return files.mapInPandas(lambda it: _archive_lines(it, members, root), LINES_SCHEMA)
 
 
 def read_unpacked_archives(spark: SparkSession, path: str, glob: str = "*.dat") -> DataFrame:

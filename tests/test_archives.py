@@ -66,3 +66,12 @@ def test_movie_upsert_latest_drop_wins(spark):
     out = {r.movieId: r for r in archives.upsert_movies(movies, archives.archive_movie_winners(lines)).collect()}
     assert out[1].title == "New (1990)" and out[1].source == "b.zip"
     assert out[2].source is None and out[9].title == "Added (2001)"
+
+
+def test_equal_archive_names_and_bad_bytes_stay_visible(spark, tmp_path):
+    for folder, text in (("a", b"1::2::3::4"), ("b/c", b"1::2::\xe9::4")):
+        (tmp_path / folder).mkdir(parents=True)
+        with zipfile.ZipFile(tmp_path / folder / "drop.zip", "w") as drop:
+            drop.writestr("data/ratings.dat", text)
+    got = {(r.archive, r.line) for r in zips.read_zip_archives(spark, str(tmp_path)).collect()}
+    assert got == {("a/drop.zip", "1::2::3::4"), ("b/c/drop.zip", "1::2::\\xe9::4")}
