@@ -30,8 +30,10 @@ SAMPLE = 50_000
 #: Queries whose true neighbours tell how many leaves to visit.
 AUDITED = 200
 TREES = 6
-#: Rows wanted in a leaf, and rows of one task's block.
-LEAF, BLOCK = 1000, 4000
+#: Leaves of a tree, whatever the table's size, so that a query sends equally many lists of results.
+LEAVES = 32
+#: Rows of a leaf, and queries, that one task compares.
+BLOCK = 16_000
 
 
 def usable(vector: Column) -> Column:
@@ -159,7 +161,7 @@ def nearest(table: DataFrame, is_query: Column, most: int = 20, recall: float =
         return np.concatenate([vectors, rest[:, None]], axis=1)
 
     random = np.random.default_rng(11)
-    trees = [grow(lengthened(sample), max(8, LEAF * len(sample) // count), random) for _ in range(TREES)]
+    trees = [grow(lengthened(sample), max(8, len(sample) // LEAVES), random) for _ in range(TREES)]
 
     audited = queries.orderBy(*by_hash).limit(AUDITED).toPandas()
     asked, asked_ids = _stack(audited["vector"]), audited["vec_id"].to_numpy()
