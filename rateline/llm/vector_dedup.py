@@ -7,10 +7,16 @@ already kept is much nearer to it. The lists that a vector got in different bloc
 united. The search starts at medoids, walks greedily toward the query, and then widens
 from everything within range. Some queries of each block are also answered by brute
 force; while the search misses links of theirs, it walks further.
+
+Every vector joins the same number of nearest clusters, whatever the table's size. Some
+vectors are compared with all others first, and that number covers every link of theirs.
+A linked pair is counted once, at both of its ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,8 +31,10 @@ SAMPLE = 20_000
 BLOCK = 2000
 #: Queries that are compared with a block in one task: their cosines take 64 MB.
 QUERIES = 4000
-#: A vector joins every cluster whose centre is this close to being its nearest, by cosine.
-OVERLAP = 0.2
+#: Nearest clusters that a vector joins, at least.
+PLACES = 3
+#: Vectors whose links to all others tell whether more clusters must be joined.
+PROBES = 200
 DEGREE, CANDIDATES, SLACK = 12, 48, 1.2
 MEDOIDS, WALK, AUDITED = 8, 16, 40
 
@@ -128,10 +136,32 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return materialize(rows.join(same, ["print", "other_print"]).drop("print", "other_print"), "folded-vectors")
 
 
+def places_needed(rows: DataFrame, middle: np.ndarray, least: float) -> int:
+    """How many nearest clusters vectors must join so that one end of each probed link meets the other.
+
+    The probes are compared with all ``rows`` (vec_id, vector). Only counts leave the tasks.
+    """
+    probes = np.stack(rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PROBES).toPandas()["vector"].to_list())
+    ranks = np.argsort(np.argsort(-(probes @ middle.T), axis=1), axis=1)
+    homes = ranks.argmin(axis=1)
+
+    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = np.stack(batch["vector"].to_list())
+            probed, other = np.nonzero(probes @ vectors.T >= least)
+            near = vectors @ middle.T
+            beyond = np.array([(near[o] > near[o, homes[p]]).sum() for p, o in zip(probed, other, strict=True)], int)
+            needed = np.minimum(beyond, ranks[probed, near.argmax(axis=1)[other]])
+            yield pd.DataFrame({"needed": [int(needed.max(initial=0)) + 1]})
+
+    return rows.select("vector").mapInPandas(probe, "needed int").agg(F.max("needed")).first()[0]
+
+
 def pair_blocks(dealt: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vectors and queries by (cluster, block, query_block), so that each query meets all its home cluster's vectors once.
 
-    ``dealt`` has vec_id, cluster, block, blocks and home. The first result keeps all its columns.
+    ``dealt`` has vec_id, vector, copies, cluster, joined (all clusters of the vector, its home first),
+    block, blocks and home. The first result keeps all its columns.
     """
     parts = dealt.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count_if("home") / QUERIES), F.lit(1)).cast("int").alias("query_blocks"))
@@ -139,7 +169,7 @@ def pair_blocks(dealt: DataFrame) -> tuple[DataFrame, DataFrame]:
     known = dealt.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
     asking = dealt.where("home").withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.col("query_blocks")).cast("int"))
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asking = asking.select("cluster", "block", "query_block", "vec_id", "vector")
+    asking = asking.select("cluster", "block", "query_block", "vec_id", "vector", "copies", "joined")
     return known, asking.toDF(*asking.columns)
 
 
@@ -164,13 +194,16 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
     sample = np.stack(rows.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toPandas()["vector"].to_list())
     middle = centres(sample, min(-(-count // BLOCK), -(-len(sample) // 10)))
 
-    def deal(batches):
+    places = min(max(PLACES, places_needed(rows, middle, least)), len(middle))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             near = np.stack(batch["vector"].to_list()) @ middle.T
-            row, cluster = np.nonzero(near >= near.max(axis=1, keepdims=True) - OVERLAP)
-            yield batch.iloc[row].assign(cluster=cluster, home=cluster == near.argmax(axis=1)[row])
+            yield batch.assign(joined=np.argsort(-near, axis=1, kind="stable")[:, :places].tolist())
 
-    dealt = materialize(rows.mapInPandas(deal, "vec_id long, vector array<double>, copies long, cluster int, home boolean"), "clusters")
+    dealt = rows.mapInPandas(deal, "vec_id long, vector array<double>, copies long, joined array<int>")
+    dealt = dealt.select("*", F.posexplode("joined").alias("at", "cluster")).withColumn("home", F.col("at") == 0).drop("at")
+    dealt = materialize(dealt, "clusters")
     blocks = dealt.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = dealt.join(F.broadcast(blocks), "cluster").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     graph = dealt.groupBy("cluster", "block").applyInPandas(
@@ -184,7 +217,11 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
         place = pd.Series(np.arange(len(ids)), ids)
         lists = [place.reindex(x if x is not None else []).dropna().to_numpy(int) for x in block["near"]]
         linked = range_search(np.stack(queries["vector"].to_list()), np.stack(block["vector"].to_list()), lists, least)
-        counts = (linked & (asking[:, None] != ids)) @ block["copies"].to_numpy()
+        # Where the other end searches for this one too, only the search of the smaller id counts the pair.
+        homes, joined = block["home_cluster"].to_numpy(), np.stack(queries["joined"].to_list())
+        mutual = (joined[:, :, None] == homes).any(axis=1)
+        counted = linked & np.where(mutual, asking[:, None] < ids, asking[:, None] != ids)
+        counts, other_counts = counted @ block["copies"].to_numpy(), queries["copies"].to_numpy() @ counted
         rows, roots = asking.copy(), ids.copy()
         while True:  # the least id that links lead to, on either side
             rows = np.minimum(rows, np.where(linked, roots, rows[:, None]).min(axis=1))
@@ -192,13 +229,14 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.9) -> DataFrame:
             if (new == roots).all():
                 break
             roots = new
-        hung = roots != ids
-        return pd.DataFrame({"vec_id": np.r_[asking, ids[hung]], "n": np.r_[counts, np.zeros(hung.sum(), int)],
+        hung = (roots != ids) | (other_counts > 0)
+        return pd.DataFrame({"vec_id": np.r_[asking, ids[hung]], "n": np.r_[counts, other_counts[hung]],
                              "root": np.r_[rows, roots[hung]]})
 
     keys = ["cluster", "block", "query_block"]
     known, asking = pair_blocks(dealt)
-    known = known.join(graph, "vec_id", "left").select(*keys, "vec_id", "vector", "copies", "near")
+    known = known.join(graph, "vec_id", "left").select(
+        *keys, "vec_id", "vector", "copies", "near", F.col("joined")[0].alias("home_cluster"))
     found = known.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(search, "vec_id long, n long, root long")
     found = materialize(found, "vector-links")
     sets = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))

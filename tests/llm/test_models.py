@@ -55,6 +55,21 @@ def test_vector_links_are_those_of_brute_force(vectors):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_links_across_many_clusters_count_at_both_ends(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 60)
+    random_ = np.random.default_rng(4)
+    centre = random_.normal(size=(40, 6))
+    base = np.repeat(centre, 30, axis=0) + 0.35 * random_.normal(size=(1200, 6))
+    base[::50] = base[0]
+    unit = base / np.linalg.norm(base, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(base)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(table, 0.9).collect()}
+    found = np.array([found[i] for i in range(1200)])
+    assert (found <= expected).all() and found.sum() % 2 == 0
+    assert found.sum() >= 0.999 * expected.sum()
+
+
 def test_a_task_of_the_vector_search_is_bounded(vectors, spark, monkeypatch):
     base, table = vectors
     folded = vector_dedup.fold_copies(table.where("vec_id < 300").select("vec_id", F.col("embedding").alias("vector")))
@@ -62,7 +77,7 @@ def test_a_task_of_the_vector_search_is_bounded(vectors, spark, monkeypatch):
     assert folded.where("vec_id = copy_of").count() == 271
     monkeypatch.setattr(vector_dedup, "QUERIES", 50)
     blocks = F.pmod(F.xxhash64("vec_id"), F.lit(3)).cast("int").alias("block")
-    dealt = folded.select("vec_id", "vector", F.lit(0).alias("cluster"), blocks, F.lit(3).alias("blocks"), F.lit(True).alias("home"))
+    dealt = folded.select("vec_id", "vector", "copies", F.array(F.lit(0)).alias("joined"), F.lit(0).alias("cluster"), blocks, F.lit(3).alias("blocks"), F.lit(True).alias("home"))
     known, asking = vector_dedup.pair_blocks(dealt)
     keys = ["cluster", "block", "query_block"]
     assert max(r["count"] for r in asking.groupBy(*keys).count().collect()) < 2 * 50
