@@ -18,10 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateline.llm.common import labelled_sample, map_texts
+from rateline.session import materialize
 
-#: At most so many labelled texts, and as many unlabelled ones, are learnt from.
+#: At most so many labelled texts are learnt from. Unlabelled ones all count.
 SAMPLE = 8000
-BINS = 12
+#: Sides of texts without a label, and of those whose label is not learnt from; 0 and 1 are labels.
+UNLABELLED, OTHER = -1, -2
+BINS = 20
 _KINDS = np.zeros((256, 6))
 for _i, _test in enumerate((str.isupper, str.isdigit, str.isspace, str.isalpha)):
     _KINDS[[c for c in range(128) if _test(chr(c))], _i] = 1
@@ -57,60 +60,84 @@ class QualityModel:
         return np.concatenate([place + np.arange(len(self.cuts)) * BINS, np.full((len(rows), 1), len(self.cuts) * BINS)], axis=1)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.weights[self.bins(rows)].sum(axis=1)))
+        return 1 / (1 + np.exp(-4 * self.weights[self.bins(rows)].sum(axis=1)))
 
 
-def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, share: float, steps: int = 1500,
-                            rate: float = 0.5, decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk by gradient steps. ``share`` is that of good texts among the unlabelled."""
-    both = np.concatenate([good, unlabelled])
-    model = QualityModel(np.quantile(both, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T, np.zeros(good.shape[1] * BINS + 1))
-    sides = [model.bins(rows) for rows in (good, unlabelled)]
+def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, share: float, steps: int = 4000,
+                            decay: float = 1e-5) -> np.ndarray:
+    """The weights with the least non-negative risk under squared loss, by gradient steps.
 
-    def slope(side: np.ndarray, toward: int) -> tuple[float, np.ndarray]:
-        """Mean sigmoid loss of calling the rows ``toward`` (1 good, -1 bad), and its gradient."""
-        loss = 1 / (1 + np.exp(toward * model.weights[side].sum(axis=1)))
-        pull = np.repeat(-toward * loss * (1 - loss) / len(side), side.shape[1])
-        return loss.mean(), np.bincount(side.ravel(), pull, len(model.weights))
-
-    speed = np.zeros_like(model.weights)
+    ``good`` and ``unlabelled`` say how many texts share each couple of bins. Squared loss
+    needs nothing else, so they can cover any number of texts. ``share`` is that of good
+    texts among the unlabelled.
+    """
+    good, unlabelled = (x / x[-1, -1] for x in (good, unlabelled))
+    rate = 0.15 / np.linalg.eigvalsh(unlabelled)[-1]
+    weights, speed = np.zeros(len(good)), np.zeros(len(good))
+    start = np.eye(len(good))[-1]
     for _ in range(steps):
-        _, to_good = slope(sides[0], 1)
-        good_as_bad, less = slope(sides[0], -1)
-        all_as_bad, more = slope(sides[1], -1)
-        bad = more - share * less
-        gradient = share * to_good + bad if all_as_bad >= share * good_as_bad else -bad
-        speed = 0.9 * speed - rate * (gradient + decay * model.weights)
-        model.weights += speed
-    return model
+        # Calling a text bad costs (1 + value)^2, calling it good (1 - value)^2.
+        as_bad, as_good = weights + start, weights - start
+        bad = unlabelled @ as_bad - share * (good @ as_bad)
+        gradient = 2 * (bad + share * (good @ as_good) if as_bad @ bad >= 0 else -bad)
+        speed = 0.9 * speed - rate * (gradient + decay * weights)
+        weights = weights + speed
+    return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityModel | None:
-    """Learn from at most ``SAMPLE`` labelled and ``SAMPLE`` unlabelled texts; None without good texts.
+def count_bins(rows: DataFrame, model: QualityModel) -> dict[int, np.ndarray]:
+    """For each side of ``rows`` (side, measures), how many texts share each couple of bins.
 
-    ``usable`` picks the rows of ``labels`` to learn from. Unlabelled are the texts whose
-    id has no row in ``labels``; if all have one, the labelled texts stand in for them.
+    Tasks add up their texts, and Spark adds up the tasks: what arrives has a fixed size.
     """
-    sample = labelled_sample(labels, "quality", usable, SAMPLE)
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
-    free = ids.join(labels.select(F.col("doc_id").cast("long").alias("doc_id")), "doc_id", "left_anti").where(
-        "doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("doc_id", F.lit(-1).alias("label"))
-    texts = docs.select(ids.columns[0], "text").join(F.broadcast(sample.union(free).distinct()), "doc_id")
+    size = len(model.weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            rows = [measures(t or b"") for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["label", "measures"])
+            sides = batch.column(0).to_numpy()
+            places = model.bins(batch.column(1).flatten().to_numpy().reshape(len(sides), -1))
+            held = np.zeros((len(sides), size))
+            held[np.arange(len(sides))[:, None], places] = 1
+            for side in np.unique(sides).tolist():
+                sums[side] = sums.get(side, 0) + held[sides == side].T @ held[sides == side]
+        for side, table in sums.items():
+            cells = np.flatnonzero(table)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(cells), side, np.int32)), pa.array(cells, pa.int32()), pa.array(
+                table.ravel()[cells].astype(np.int64))], ["side", "cell", "n"])
+
+    counted: dict[int, np.ndarray] = {}
+    for side, cell, n in rows.select("side", "measures").mapInArrow(run, "side int, cell int, n long").groupBy(
+            "side", "cell").agg(F.sum("n")).collect():
+        counted.setdefault(side, np.zeros(size * size))[cell] = n
+    return {side: table.reshape(size, size) for side, table in counted.items()}
+
 
-    rows = texts.select("label", F.col("text").cast("string")).mapInArrow(run, "label int, measures array<double>").toArrow()
-    if not rows.num_rows:
+def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityModel | None:
+    """Learn from at most ``SAMPLE`` labelled texts and from every unlabelled one; None without good texts.
+
+    ``usable`` picks the rows of ``labels`` to learn from. Unlabelled are the texts whose
+    id has no row in ``labels``; if all have one, the labelled texts stand in for them.
+    """
+    sample = labelled_sample(labels, "quality", usable, SAMPLE)
+    ids = labels.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
+    known = ids.join(sample, "doc_id", "left").select("doc_id", F.coalesce("label", F.lit(OTHER)).alias("side"))
+    rows = map_texts(docs, "measures array<double>", lambda: lambda texts: [[measures(t) for t in texts]])
+    rows = rows.join(known, "doc_id", "left").select(F.coalesce("side", F.lit(UNLABELLED)).alias("side"), "measures")
+    rows = materialize(rows.where(F.col("side") != OTHER), "text-measures")
+    edges = (np.arange(1, BINS) / BINS).tolist()
+    count = len(measures(b""))
+    cuts = rows.agg(*(F.percentile_approx(F.col("measures")[i], edges) for i in range(count))).first()
+    if cuts[0] is None:
         return None
-    label, found = rows["label"].to_numpy(), np.array(rows["measures"].to_pylist())
-    known = label[label >= 0]
-    if not (known == 1).any():
+    model = QualityModel(np.array(cuts), np.zeros(count * BINS + 1))
+    sides = count_bins(rows, model)
+    if 1 not in sides:
         return None
-    unlabelled = found[label < 0] if (label < 0).any() else found
-    return fit_positive_unlabelled(found[label == 1], unlabelled, (known.sum() + 1) / (len(known) + 2))
+    good, labelled = sides[1], sides[1] + sides.get(0, 0)
+    share = (good[-1, -1] + 1) / (labelled[-1, -1] + 2)
+    model.weights = fit_positive_unlabelled(good, sides.get(UNLABELLED, labelled), share)
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -132,3 +132,28 @@ def test_quality_on_held_out_texts(labelled):
     assert sum(r.predicted == (r.doc_id % 5 > 0) for r in held_out) >= 0.95 * len(held_out)
     assert quality.fit_quality(docs, labels.limit(0), F.lit(True)) is None
     assert {r.score for r in quality.score_quality(docs, None).collect()} == {0.5}
+
+
+def test_all_unlabelled_texts_enter_the_quality_risk(labelled):
+    docs, _ = labelled
+    texts = [(r.text or "").encode() for r in docs.collect()]
+    rows = np.array([quality.measures(t) for t in texts])
+    cuts = np.quantile(rows, np.arange(1, quality.BINS) / quality.BINS, axis=0).T
+    model = quality.QualityModel(cuts, np.zeros(len(cuts) * quality.BINS + 1))
+    frame = docs.sparkSession.createDataFrame([(i % 3, r.tolist()) for i, r in enumerate(rows)], "side int, measures array<double>")
+    counted = quality.count_bins(frame.repartition(5), model)
+    for side in range(3):
+        expected = np.zeros((len(model.weights),) * 2)
+        for places in model.bins(rows[side::3]):
+            for place in places:
+                expected[place, places] += 1
+        assert (counted[side] == expected).all()
+
+
+def test_quality_risk_falls_to_its_least_value():
+    """One measure with two bins: half of the unlabelled texts are good, and only those lie in bin 1."""
+    good = np.array([[0, 0, 0], [0, 8, 8], [0, 8, 8.0]])
+    unlabelled = np.array([[5, 0, 5], [0, 5, 5], [5, 5, 10.0]])
+    weights = quality.fit_positive_unlabelled(good, unlabelled, 0.5)
+    assert weights[0] + weights[2] == pytest.approx(-1, abs=0.01)
+    assert weights[1] + weights[2] == pytest.approx(1, abs=0.01)
