@@ -3,8 +3,10 @@
 Each word of a clause becomes a symbol: an insulting word, a target, a threatening verb, a
 declared intent, a negation or a reporting verb. Small transducers rewrite the insults and
 threats by what stands before them: aimed at someone, negated, or only reported. They are
-composed into one machine, which reads a clause once. The weights of what it matches are
-learnt, and so are the insulting words: word beginnings that mark toxic texts.
+composed into one machine, which reads a clause once. A second, smaller one reads its
+output backward for targets that follow. The weights of what they match are learnt, and so
+are the words: beginnings that mark toxic texts anywhere are insults, and those that mark
+them after a declared intent are threats.
 """
 
 from __future__ import annotations
@@ -24,16 +26,23 @@ from rateline.llm.common import labelled_sample, map_texts
 
 #: At most so many labelled texts are learnt from.
 SAMPLE = 8000
+#: At most so many word beginnings, those with the strongest evidence first, are considered as insults and threats.
+CANDIDATES = 3000
 SHORTEST, LONGEST = 3, 9
-WORD = re.compile(r"[^\W\d_]+")
+#: Words after an intent, or around a target, that belong to it.
+REACH = 4
+#: What precedes a word beginning that counts after an intent only.
+THREAT = "+"
+WORD = re.compile(r"[^\W\d_]+(?:['’]t\b)?")
 CLAUSE = re.compile(r"[^.!?;:\n]+")
 
 # Function words of English, German, French and Spanish that steer a clause.
 WORDS = {
-    "target": "you your he she they him them du ihr sie dich euch tu vous toi il elle usted tú él ella ustedes",
+    "target": "you your he she they du ihr sie tu vous il elle usted tú él ella ustedes",
+    "object": "him them dich euch toi te",
     "intent": "will gonna shall going werde werden vais allons voy vamos",
     "hurt": "kill hurt beat destroy burn shoot töten schlagen umbringen tuer frapper matar golpear",
-    "negation": "not never isn aren nicht kein keine nie pas jamais no nunca jamás",
+    "negation": "not never nicht kein keine nie pas jamais no nunca jamás",
     "report": "said says wrote quoted called sagte schrieb dit écrit dijo escribió",
 }
 SYMBOLS = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
@@ -45,6 +54,8 @@ PRIOR = np.array([3.0, 4.0, 1.0, 1.0, 2.0, 3.0, 0.0, 0.5, -3.0])
 #: Log-odds at which a word beginning counts in full.
 FULL_ODDS = 6.0
 
+AIMED = {"insult": "aimed insult", "threat": "aimed threat"}
+
 Machine = dict[tuple[object, str], tuple[object, str]]
 
 
@@ -78,30 +89,50 @@ def compose(first: Machine, second: Machine) -> Machine:
 
 
 def grammar() -> Machine:
-    """All rules as one machine: threats, then targets, negation and reported speech."""
-    machine = marker("intent", 4, {"hurt": "threat"})
+    """All rules that look back as one machine: threats, then targets, negation and reported speech.
+
+    Who is named before a threat makes it ("he will hurt it"), unless the word can only be an object.
+    """
+    machine = marker("intent", REACH, {"hurt": "threat"})
     for rule in (
-        marker("target", 4, {"insult": "aimed insult", "threat": "aimed threat"}),
-        marker("negation", 2, {k: f"negated {k.split()[-1]}" for k in KINDS[:2] + KINDS[4:6]}),
+        marker("target", REACH, {"insult": "aimed insult"}),
+        marker("object", REACH, AIMED),
+        marker("negation", 5, {k: f"negated {k.split()[-1]}" for k in KINDS[:2] + KINDS[4:6]}),
         marker("report", 6, {k: f"reported {k.split()[-1]}" for k in KINDS[:2] + KINDS[4:6]}),
     ):
         machine = compose(machine, rule)
     return machine
 
 
+def following_targets() -> Machine:
+    """The rule for targets after an insult or threat, for reading a clause's output backward."""
+    return compose(marker("target", REACH, AIMED), marker("object", REACH, AIMED))
+
+
 class ClauseReader:
     """Counts the kinds of matches in a text's clauses."""
 
     def __init__(self, stems: dict[str, float]):
-        self.stems, self.moves = stems, grammar()
+        self.stems, self.moves, self.back = stems, grammar(), following_targets()
         self.found = ahocorasick.Automaton()
-        for word in [*stems, *WORDS["hurt"].split()]:
+        for word in {s.removeprefix(THREAT) for s in stems} | set(WORDS["hurt"].split()):
             self.found.add_word(word, len(word))
         self.found.make_automaton()
 
-    def stem(self, word: str) -> float:
-        """The weight of the strongest insulting beginning of a word; 0 if it has none."""
-        return max(self.stems.get(word[:n], 0.0) for n in range(SHORTEST, LONGEST + 1))
+    def stem(self, word: str, before: str = "") -> float:
+        """The weight of the strongest insulting beginning of a word; 0 if it has none. ``before`` may be THREAT."""
+        return max(self.stems.get(before + word[:n], 0.0) for n in range(SHORTEST, LONGEST + 1))
+
+    def symbol(self, word: str) -> tuple[str, float]:
+        """What a word is to the grammar, and its weight."""
+        if weight := self.stem(word):
+            return "insult", weight
+        if word in SYMBOLS:
+            return SYMBOLS[word], 1.0
+        if word[-2:-1] in ("'", "’"):
+            return "negation", 1.0
+        weight = self.stem(word, THREAT)
+        return ("hurt", weight) if weight else ("word", 0.0)
 
     def read(self, text: str) -> np.ndarray:
         """Sums of matched weights by kind, then a 1 for the start."""
@@ -111,11 +142,16 @@ class ClauseReader:
                  or end < size), False):
             for clause in CLAUSE.findall(text):
                 state: object = 0
+                outputs = []
                 for word in WORD.findall(clause):
-                    weight = self.stem(word)
-                    state, output = self.moves[state, "insult" if weight else SYMBOLS.get(word, "word")]
+                    symbol, weight = self.symbol(word)
+                    state, output = self.moves[state, symbol]
+                    outputs.append((output, weight))
+                state = 0
+                for output, weight in reversed(outputs):
+                    state, output = self.back[state, output]
                     if output in sums:
-                        sums[output] += weight or 1.0
+                        sums[output] += weight
         return np.array([*(min(s, 5.0) for s in sums.values()), 1.0])
 
 
@@ -125,12 +161,25 @@ class ToxicityModel:
     weights: np.ndarray
 
 
-def learn_stems(texts: DataFrame) -> dict[str, float]:
+def beginnings(text: str) -> set[str]:
+    """All word beginnings of a text; those of words after an intent also with THREAT before them."""
+    words = WORD.findall(text.lower())
+    threats, left = set(), 0
+    for word in words:
+        if left:
+            threats.add(word)
+        left = REACH if SYMBOLS.get(word) == "intent" else max(left - 1, 0)
+    return {before + word[:n] for before, some in (("", set(words)), (THREAT, threats)) for word in some
+            if word not in SYMBOLS for n in range(SHORTEST, min(len(word), LONGEST) + 1)}
+
+
+def learn_stems(texts: DataFrame, most: int = CANDIDATES) -> dict[str, float]:
     """Word beginnings that occur in toxic texts and hardly in others, with weights up to 1.
 
     ``texts`` has doc_id, text and label. Strong evidence is kept as it is. After that,
     beginnings are added one by one while they explain three more toxic texts each, which
-    finds the words of languages with few examples.
+    finds the words of languages with few examples. ``most`` beginnings are considered. One
+    that explains as much after an intent alone is a threat.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,8 +187,7 @@ def learn_stems(texts: DataFrame) -> dict[str, float]:
             clean: Counter = Counter()
             stems, ids = [], []
             for doc, text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = set(WORD.findall((text or "").lower()))
-                own = {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
+                own = beginnings(text or "")
                 if label:
                     stems += own
                     ids += [doc] * len(own)
@@ -152,7 +200,7 @@ def learn_stems(texts: DataFrame) -> dict[str, float]:
     rows = texts.select("doc_id", "text", "label").mapInArrow(run, "stem string, doc long, clean long")
     found = rows.groupBy("stem").agg(F.collect_set("doc").alias("docs"), F.sum("clean").alias("clean"))
     found = found.where("size(docs) >= 3 and clean * 2 <= size(docs)").orderBy(
-        F.expr("size(docs) - 2 * clean").desc(), F.length("stem").desc(), "stem").limit(3000).collect()
+        F.expr("size(docs) - 2 * clean").desc(), F.length("stem").desc(), "stem").limit(most).collect()
     sizes = dict(texts.groupBy("label").count().collect())
     toxic, clean = sizes.get(1, 0) + 1, sizes.get(0, 0) + 1
     stems: dict[str, float] = {}
@@ -163,11 +211,14 @@ def learn_stems(texts: DataFrame) -> dict[str, float]:
         stems[stem] = float(np.clip(odds / FULL_ODDS, 0.1, 1.0))
         explained.update(docs)
 
+    def bare(stem: str) -> str:
+        return stem.removeprefix(THREAT)
+
     rest = []
     for stem, docs, others in ((r.stem, set(r.docs), r.clean) for r in found):
         if len(docs) < 12:
             rest.append((stem, docs, others))
-        elif not any(stem.startswith(s) or s.startswith(stem) for s in stems):
+        elif not any(bare(stem).startswith(bare(s)) or bare(s).startswith(bare(stem)) for s in stems):
             add(stem, docs, others)
     while rest:
         stem, docs, others = max(rest, key=lambda r: (len(r[1] - explained) - r[2], len(r[0])))

@@ -118,9 +118,26 @@ def test_grammar_weighs_the_clause():
     reader = toxicity.ClauseReader({"blork": 1.0})
     kinds = {text: toxicity.KINDS[int(reader.read(text)[:-1].argmax())] for text in (
         "what a blork", "you are a blork", "she is not a blork", "he said you blork", "I will hurt you", "hurt")}
-    assert list(kinds.values()) == ["insult", "aimed insult", "negated insult", "reported insult", "threat", "insult"]
+    assert list(kinds.values()) == ["insult", "aimed insult", "negated insult", "reported insult", "aimed threat", "insult"]
     assert reader.read("hurt")[:-1].sum() == 0
     assert reader.read("you. Blork")[0] == 1
+    reader = toxicity.ClauseReader({"blork": 1.0, "+strangl": 0.5})
+    for text, kind, weight in (
+        ("I will kill you", "aimed threat", 1), ("he will kill it", "threat", 1), ("ich werde dich töten", "aimed threat", 1),
+        ("I don't think you are a blork", "negated insult", 1), ("I am going to strangle you", "aimed threat", 0.5),
+        ("a blork like you", "aimed insult", 1), ("we won’t hurt you", "word", 0),
+    ):
+        expected = [weight * (k == kind) for k in toxicity.KINDS]
+        assert reader.read(text)[:-1].tolist() == expected, text
+
+
+def test_verbs_of_threats_are_learnt(spark):
+    """Made-up threats with a made-up verb, which harmless texts use too, but never after an intent."""
+    rows = [(i, f"stone {i} and i will flonk you" if i % 2 else f"we flonk the rain on day {i}", i % 2) for i in range(60)]
+    stems = toxicity.learn_stems(spark.createDataFrame(rows, "doc_id long, text string, label int"))
+    reader = toxicity.ClauseReader(stems)
+    assert reader.read("they are going to flonk him")[toxicity.KINDS.index("aimed threat")] > 0
+    assert reader.read("they flonk him")[:-1].sum() == 0
 
 
 def test_quality_on_held_out_texts(labelled):
