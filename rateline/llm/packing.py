@@ -10,7 +10,7 @@ constant time.
 from __future__ import annotations
 
 import json
-import unicodedata
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rateline.llm.common import kept_by_worker, to_arrow
 
@@ -78,67 +79,129 @@ def cut_points(ends: np.ndarray, sentences: np.ndarray) -> tuple[np.ndarray, np.
     return points, penalties
 
 
-def is_one_run(word: str) -> bool:
-    """Whether a word stays one run of letters when the tokenizer composes and lower-cases it.
+class PairMerger:
+    """Byte-pair encoding of many short words at once, each step merging one pair in every word."""
 
-    Some letters do not: a dotted capital I, for one, becomes a letter and a mark.
-    """
-    return unicodedata.is_normalized("NFC", word) and word.isalpha() and word.lower().isalpha()
+    def __init__(self, model: dict):
+        vocab, merges = model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        letters = ByteLevel.alphabet()
+        # The tokenizer writes printable bytes as themselves and the others, in order, as the letters from U+0100 on.
+        shown = iter(range(256, 512))
+        self.first = np.array([vocab[chr(b) if chr(b) in letters else chr(next(shown))] for b in range(256)])
+        texts = {i: t for t, i in vocab.items()}
+        self.last = np.array([vocab[texts[i] + model["end_of_word_suffix"]] for i in self.first.tolist()])
+        self.many = len(vocab)
+        pairs = np.array([vocab[a] * self.many + vocab[b] for a, b in merges])
+        self.never = len(merges)
+        order = np.argsort(pairs)
+        self.pairs, self.ranks = np.append(pairs[order], -1), np.append(order, self.never)
+        self.made = np.array([vocab[a + b] for a, b in merges])
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair among the merges; ``never`` for pairs that do not merge or touch the padding (-1)."""
+        keys = left * self.many + right
+        at = np.searchsorted(self.pairs[:-1], keys)
+        return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.ranks[at], self.never)
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """The little-endian 32-bit ids of each non-empty word."""
+        out = [b""] * len(words)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(sizes, kind="stable")
+        for at in range(0, len(order), 4000):  # words of about one length, so that little is padding
+            rows = order[at:at + 4000]
+            for row, ids in zip(rows.tolist(), self._merge([words[r] for r in rows], sizes[rows]), strict=True):
+                out[row] = ids
+        return out
+
+    def _merge(self, words: list[bytes], sizes: np.ndarray) -> list[bytes]:
+        width = int(sizes.max()) + 1  # the last column is padding: the neighbour of a word's first and last piece
+        text = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(-1, width)
+        column, row = np.arange(width), np.arange(len(words))
+        ids = np.where(column < sizes[:, None], self.first[text], -1)
+        ids[row, sizes - 1] = self.last[text[row, sizes - 1]]
+        ranks = np.full(ids.shape, self.never, np.int32)
+        ranks[:, :-1] = self.rank(ids[:, :-1], ids[:, 1:])
+        after = np.arange(ids.size) + 1
+        before = after - 2
+        before[::width] += width
+        ids, rank = ids.reshape(-1), ranks.reshape(-1)
+        while len(row):
+            at = row * width + ranks[row].argmin(axis=1)  # the leftmost of equal pairs
+            more = rank[at] < self.never
+            row, at = row[more], at[more]
+            gone, left = after[at], before[at]
+            right = after[gone]
+            ids[at], ids[gone] = self.made[rank[at]], -1
+            after[at], before[right] = right, at
+            rank[gone] = self.never
+            rank[at] = self.rank(ids[at], ids[right])
+            rank[left] = self.rank(ids[left], ids[at])
+        kept = ids >= 0
+        stream = ids[kept].astype("<u4").tobytes()
+        ends = 4 * np.cumsum(kept.reshape(-1, width).sum(axis=1))
+        return [stream[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
 
 class WordEncoder:
-    """Token ids of white-space separated words, kept in a bounded cache.
+    """Token ids of texts, from a bounded cache of their parts.
 
-    White space only separates tokens of such a tokenizer, so a text's ids are those of its
-    words in a row. New words are encoded many at a time, with a special token between them.
+    A text is split as the tokenizer splits it, so its ids are those of its parts in a row,
+    and ``valley`` has one entry whatever stands around it. Words with characters beyond the
+    Latin letters, very long parts and texts with special tokens go to the tokenizer itself.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 600_000):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        added = json.loads(tokenizer)["added_tokens"]
-        self.mark, self.mark_id = added[-1]["content"], added[-1]["id"]
-        self.specials = [a["content"].encode() for a in added]
-        self.limit, self.known = limit, {}
+    #: Letters, numbers and spaces up to U+02FF.
+    LETTERS = "a-z\\xaa\\xb5\\xba\\xdf-\\xf6\\xf8-\\u02c1\\u02c6-\\u02d1\\u02e0-\\u02e4\\u02ec\\u02ee"
+    NUMBERS = "0-9\\xb2\\xb3\\xb9\\xbc-\\xbe"
+    SPACES = "\\t-\\r \\x85\\xa0"
+    #: How the tokenizer splits lower-cased text of these characters.
+    PARTS = re.compile(f"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[{NUMBERS}]|[^{LETTERS}{NUMBERS}{SPACES}]+")
+    #: Characters that are not among them, or not once in lower case; and the words that hold any.
+    OTHER = "\\u0130\\u023a\\u023e\\u0300-\\U0010ffff"
+    OTHER_CHARACTER = re.compile(f"[{OTHER}]")
+    OTHER_WORD = re.compile(f"[^{SPACES}{OTHER}]*+[{OTHER}][^{SPACES}]*+")
+
+    def __init__(self, tokenizer: str, limit: int = 600_000, longest: int = 64):
+        self.tokenizer, rules = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
+        self.specials = [a["content"] for a in rules["added_tokens"]]
+        self.merger = PairMerger(rules["model"])
+        self.limit, self.longest, self.known = limit, longest, {}
         texts = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(texts.values()) + 1, bool)
-        self.ends_word[[i for t, i in texts.items() if t.endswith("</w>")]] = True
         self.ends_sentence = np.zeros(max(texts.values()) + 1, bool)
         self.ends_sentence[[i for t, i in texts.items() if t.removesuffix("</w>")[-1:] in {".", "!", "?"}]] = True
 
+    def split(self, text: str, other: set[str]) -> list[str]:
+        """The parts of a text, in order. Those that only the tokenizer can encode are added to ``other``."""
+        if any(s in text for s in self.specials):
+            other.add(text)
+            return [text]
+        parts, at = [], 0
+        for word in self.OTHER_WORD.finditer(text) if self.OTHER_CHARACTER.search(text) else ():
+            parts += [*self.PARTS.findall(text[at:word.start()].lower()), word.group()]
+            other.add(word.group())
+            at = word.end()
+        rest = self.PARTS.findall(text[at:].lower())
+        return parts + rest if parts else rest
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The little-endian 32-bit ids of each text. The tokenizer ignores case, but not in its special tokens."""
-        special = any(s in t.lower() for t in texts for s in self.specials)
-        words = [(t if special else t.lower()).split() for t in texts]
-        new = set().union(*words)
+        """The little-endian 32-bit ids of each text."""
+        other = set()
+        texts = [self.split(t.decode(errors="replace"), other) for t in texts]
+        new = set().union(*texts).difference(self.known)
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
-        new = list(new.difference(self.known))
-        odd = [w for w in new if len(w) > 64 or special and any(s in w.lower() for s in self.specials)]
-        own = {w: self._ids(w.decode(errors="replace")).tobytes() for w in odd}
-        texts = {w: w.decode(errors="replace") for w in set(new).difference(odd)}
-        letters = [w for w, text in texts.items() if is_one_run(text)]
-        mixed = list(texts.keys() - set(letters))
-        for some, between in ((letters, " "), (mixed, self.mark)):
-            for i in range(0, len(some), 1000):
-                part = some[i:i + 1000]
-                ids = self._ids(between.join(map(texts.__getitem__, part)))
-                if between == " ":  # a word of letters is one run of pieces, and its last piece says so
-                    ends = np.flatnonzero(self.ends_word[ids]) + 1
-                    starts = [0, *ends[:-1]]
-                else:
-                    marks = np.flatnonzero(ids == self.mark_id)
-                    starts, ends = [0, *(marks + 1)], [*marks, len(ids)]
-                stream = ids.tobytes()
-                own.update((w, stream[4 * a:4 * b]) for w, a, b in zip(part, starts, ends, strict=True))
-        self.known.update(own)
-        out = [b"".join(map(self.known.__getitem__, w)) for w in words]
-        for w in odd:
-            del self.known[w]
+            new = set().union(*texts)
+        long = {p for p in new if len(p) > self.longest}
+        other = new & (other | long)
+        plain = list(new - other)
+        self.known.update(zip(plain, self.merger.encode([p.encode() for p in plain]), strict=True))
+        self.known.update((p, np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, "<u4").tobytes()) for p in other)
+        out = [b"".join(map(self.known.__getitem__, parts)) for parts in texts]
+        for part in long:
+            del self.known[part]
         return out
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, most: int = 2048) -> DataFrame:
     """Pack every whole text into sequences of at most ``most`` tokens, in the order of the rows.
