@@ -238,3 +238,43 @@ def test_suffix_tree_keeps_its_states_when_the_corpus_grows():
         chances.append(found[np.searchsorted(every, suffix_tree.text_codes([b"green valley"])[0][6:])])
     assert chances[1] == pytest.approx(chances[0], rel=0.1)
     assert chances[1].min() > 0.4
+
+
+def plain_tree_scores(learnt: list[str], asked: list[str]) -> list[float]:
+    """The suffix tree's scores, one letter and one context at a time."""
+    prior, after = suffix_tree.PRIOR, {}
+    lines = [b"\n" * suffix_tree.DEPTH + t.encode() + b"\n" for t in learnt]
+    for line in lines:
+        for i in range(suffix_tree.DEPTH, len(line)):
+            for depth in range(suffix_tree.DEPTH + 1):
+                after.setdefault(line[i - depth:i], Counter())[line[i]] += 1
+
+    def chance(context: bytes, letter: int) -> float:
+        shorter = chance(context[1:], letter) if context else 1 / 256
+        seen = after.get(context, Counter())
+        return (seen[letter] + prior * shorter) / (seen.total() + prior)
+
+    def diverges(context: bytes) -> bool:
+        seen = after[context]
+        gain = sum(n * math.log(n / seen.total() / chance(context[1:], letter)) for letter, n in seen.items())
+        return seen.total() >= suffix_tree.LEAST_COUNT and gain > suffix_tree.LEAST_DIVERGENCE
+
+    states = {c[i:] for c in after if len(c) > 1 and diverges(c) for i in range(len(c))}
+    scores = []
+    for line in (b"\n" * suffix_tree.DEPTH + t.encode() + b"\n" for t in asked):
+        score = 0.0
+        for i in range(suffix_tree.DEPTH, len(line)):
+            depth = max((d for d in range(2, suffix_tree.DEPTH + 1) if line[i - d:i] in states), default=1)
+            score += math.log10(chance(line[i - depth:i], line[i]))
+        scores.append(score)
+    return scores
+
+
+def test_tree_scores_are_those_of_a_plain_tree(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "CHUNK", 300)  # many chunks
+    pick = np.random.default_rng(3)
+    words = ["sun", "valley", "green", "greener", "volley", "a", "rose", "7"]
+    texts = [" ".join(pick.choice(words, pick.integers(0, 9))) for _ in range(200)] + ["", "unseen zebra", "valley"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 150).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(plain_tree_scores(texts[:150], texts), rel=1e-5)
