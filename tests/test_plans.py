@@ -79,3 +79,22 @@ def test_wide_lambda_grid_falls_back_to_separate_fits_with_the_same_scores(spark
     refit = Analysis(spark, folder, lambdas=[wide.best[0]])
     assert refit.nested is not None
     assert _same_score(refit.final_scores.first().rmse, final_wide.rmse)
+
+
+def test_current_ratings_take_one_shuffle_of_the_raw_rows(spark, sf001):
+    plan = _plan(jobs.analysis(spark, sf001).latest)
+    assert plan.count("Exchange ") == 1 and "Exchange rangepartitioning(userId" in plan
+
+
+def test_fitting_sums_slots_per_key_and_not_per_combination_of_keys(spark):
+    rows = spark.range(400).selectExpr(
+        "id % 20 AS movieId", "id div 10 AS userId", "string(id % 5) AS genres", "id % 7 AS date", "id % 4 AS released",
+        "double(id % 9) AS rating")
+    stored = {}
+
+    def store(name, df):
+        stored[name] = materialize(df, name)
+        return stored[name]
+
+    effects.fit(rows, effects.REGULARIZED_EFFECTS, [0.0, 2.0], store=store)
+    assert stored["residual_sums"].where("_si0 IS NOT NULL").count() == 5 + 7 + 4
