@@ -138,3 +138,13 @@ def test_nested_fit_equals_two_separate_fits(spark):
         _same(_tables(nested.outer(slot)), _tables(one))
     assert _tables(nested.outer(1))["movie"].keys() == _tables(alone_out)["movie"].keys()
 
+
+
+def test_model_at_some_slots_has_no_others(frames):
+    train, _ = frames
+    m = effects.fit(train, effects.REGULARIZED_EFFECTS, [0.0, 2.0, 5.0])
+    part = m.at([2, 0])
+    assert part.lams == [5.0, 0.0]
+    for whole, own in zip(m.tables, part.tables, strict=True):
+        kept = {r[0]: (r["n"], [r["b"][2], r["b"][0]]) for r in whole.collect()}
+        assert {r[0]: (r["n"], r["b"]) for r in own.collect()} == kept
