@@ -148,3 +148,14 @@ def test_model_at_some_slots_has_no_others(frames):
     for whole, own in zip(m.tables, part.tables, strict=True):
         kept = {r[0]: (r["n"], [r["b"][2], r["b"][0]]) for r in whole.collect()}
         assert {r[0]: (r["n"], r["b"]) for r in own.collect()} == kept
+
+
+@pytest.mark.parametrize("overrides", [{0: {"release": "sum"}}, {1: {"movie": "mean"}}])
+def test_scores_of_many_slots_equal_those_of_each(frames, overrides):
+    train, test = frames
+    test = test.withColumn("movieId", F.when(F.col("userId") < 4, F.col("movieId")))  # the last row names no known movie
+    m = effects.fit(train, effects.REGULARIZED_EFFECTS, [0.0, 2.0], overrides=overrides)
+    row = effects.score_table(m, test, sweep_slots=[1]).first()
+    alone = effects.score_table(m.at([1]), test, sweep_slots=[0]).first()
+    assert row["n_unscored"] == alone["n_unscored"] == 1 and row["rmse"] is None
+    assert _close(row["rmse_zero"], alone["rmse_zero"])

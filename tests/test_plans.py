@@ -98,3 +98,11 @@ def test_fitting_sums_slots_per_key_and_not_per_combination_of_keys(spark):
 
     effects.fit(rows, effects.REGULARIZED_EFFECTS, [0.0, 2.0], store=store)
     assert stored["residual_sums"].where("_si0 IS NOT NULL").count() == 5 + 7 + 4
+
+
+def test_predictions_and_scores_join_no_unused_slots(spark, sf001):
+    a = jobs.analysis(spark, sf001)
+    assert a.unregularized.lams == [0.0]
+    assert all(t.where("size(b) != 1").isEmpty() for t in a.unregularized.tables)
+    plan = effects.score_table(a.tuned, a.test, sweep_slots=range(len(a.tuned.lams)))._jdf.queryExecution().optimizedPlan().toString()
+    assert "rating#" in (joined := _below(plan, "Join LeftOuter, (movieId")) and "b_in" not in joined
