@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rateline.operators import cleaning
 from rateline.plans import jobs, upkeep
-from rateline.plans.stored import StoredTables
+from rateline.plans.stored import StoredTables, buckets_for
 from rateline.streaming import current
 
 DAY = dt.datetime(2005, 6, 20, tzinfo=dt.timezone.utc)
@@ -111,3 +111,17 @@ def test_merging_drops_again_keeps_everything(spark, folders):
     again = upkeep.merge_delivered(store, drops.orderBy(F.desc("archive")))
     assert store.parts("current") == after
     assert {r.change for r in again.collect()} == {"kept"} and again.count() == 101
+
+
+def test_a_report_of_merged_drops_is_read_without_another_shuffle(spark, folders):
+    store = StoredTables(spark, folders[1])
+    upkeep.merge_ratings(store, spark.createDataFrame([rating(u, 7, 3.0, 5) for u in range(100)], current.SCHEMA))
+    drops = spark.createDataFrame([(2, 7, 5.0, int(DAY.timestamp()) + 10**7, "a")],  # made up
+                                  "userId long, movieId long, rating double, timestamp long, archive string")
+    report = upkeep.merge_delivered(store, drops)
+    plan = report._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Exchange" not in plan and report.count() == 100
+
+
+def test_buckets_grow_with_the_stored_rows():
+    assert buckets_for(10**6) == 32 and buckets_for(2 * 10**10) > 1000
