@@ -48,3 +48,10 @@ def test_two_runs_at_once_leave_one_readable_stage(spark, tmp_path):
 
     assert ws.table("numbers", overtaken).count() == 5
     assert ws.table("numbers", overtaken).count() == 5
+
+
+def test_partitions_written_one_by_one_hold_every_row(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "if(id % 10 = 0, 'held', 'kept') AS split", "id * 2 AS twice")
+    table = Workspace(spark, str(tmp_path)).table("parts", lambda: rows, partition_by=["split"], values=["kept", "held", "none"])
+    assert sorted(table.select(*rows.columns).collect()) == sorted(rows.collect())
+    assert table.where("split = 'none'").count() == 0
