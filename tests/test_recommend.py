@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,46 @@ def test_best_items_equal_brute_force(spark, monkeypatch, block):
     assert {tuple(r) for r in got.select("user", "item", "score", "rank").collect()} == expected
 
 
+def test_the_search_in_a_block_stops_early_and_misses_nothing(monkeypatch):
+    random_, seen, partition = np.random.default_rng(8), [], np.partition
+    ids = random_.permutation(5000)
+    vectors = np.round(random_.normal(size=(5000, 3)) * random_.choice([0.1, 1], p=[0.95, 0.05], size=(5000, 1)), 1)
+    order = np.lexsort((ids, -np.linalg.norm(vectors, axis=1)))
+    ids, vectors = ids[order], vectors[order]
+    wanted, needs = np.round(random_.normal(size=(300, 3)), 1), np.where(np.arange(300) % 100, 12, 2500)
+    monkeypatch.setattr(np, "partition", lambda row, at: seen.append(len(row)) or partition(row, at))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array(np.ones(300)), pa.array(wanted.tolist()), pa.array(needs)],
+                                       ["user", "start", "vector", "need"])
+    found = defaultdict(dict)
+    for rows in topk._best_of_block(ids, vectors)([batch]):
+        for r in rows.to_pylist():
+            found[r["user"]][r["item"]] = r["score"]
+    for user in range(300):
+        scores = 1 + np.array([[wanted[user] @ v] for v in vectors])[:, 0]
+        best = np.lexsort((ids, -np.round(scores, 9)))[:needs[user]]
+        assert len(found[user]) == needs[user]
+        assert sorted(found[user].values()) == pytest.approx(sorted(scores[best]))
+    assert sum(seen) < 300 * 5000 / 3
+
+
+def test_users_of_one_small_partition_are_spread_over_tasks(spark, monkeypatch):
+    def search(ids, vectors):
+        def run(batches):
+            from pyspark import TaskContext
+            task = TaskContext.get().partitionId()
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"user": batch.column(0), "item": pa.array([task] * len(batch)),
+                                                  "score": pa.array([1.0] * len(batch))})
+        return run
+
+    monkeypatch.setattr(topk, "_best_of_block", search)
+    monkeypatch.setattr(topk, "TASK_USERS", 10, raising=False)
+    users = spark.range(100).coalesce(1).selectExpr("id AS user", "0D AS start", "array(1D) AS vector")
+    items = spark.range(3).selectExpr("id AS item", "array(1D) AS vector")
+    got = topk.best_items(users, items, spark.createDataFrame([], "user long, item long"), 1)
+    assert got.count() == 100 and got.select("item").distinct().count() > 5
+
+
 def test_recommendations_and_their_quality(spark, folder):
     a = jobs.analysis(spark, folder)
     dev, validation = a.dev.collect(), a.validation.collect()
